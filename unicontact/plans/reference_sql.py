@@ -495,3 +495,45 @@ CONTACTS_BY_COUNTRY_INDUSTRY_SQL = (
     f"WITH {_COMPAT} SELECT country, company_industry, count(*) AS contacts, count(DISTINCT company_name) AS companies "
     f"FROM merged GROUP BY 1, 2"
 )
+
+# --- poll log and load runs -----------------------------------------------------------
+
+_OBSERVED = (
+    "obs AS (SELECT DISTINCT * FROM feed_files), "
+    "cur AS (SELECT path, max(feed) AS feed, arg_max(modified_at, (poll_at, obs_id)) FILTER (WHERE modified_at IS NOT NULL) "
+    "AS version, min(poll_at) AS first_seen, max(poll_at) FILTER (WHERE modified_at IS NOT NULL) AS last_seen, "
+    "count(DISTINCT modified_at) AS versions FROM obs GROUP BY path)"
+)
+
+CURRENT_FILE_VERSIONS_SQL = f"WITH {_OBSERVED} SELECT feed, path, version, first_seen, last_seen, versions FROM cur"
+
+DETECT_FEED_CHANGES_SQL = (
+    "WITH o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY path, poll_at ORDER BY obs_id DESC) AS rn "
+    "FROM feed_files WHERE modified_at IS NOT NULL) WHERE rn = 1), "
+    "l AS (SELECT *, lag(modified_at) OVER (PARTITION BY path ORDER BY poll_at) AS previous_modified_at FROM o) "
+    "SELECT feed, path, poll_at, previous_modified_at, modified_at, CASE WHEN previous_modified_at IS NULL THEN 'new' "
+    "ELSE 'modified' END AS change FROM l WHERE previous_modified_at IS NULL OR previous_modified_at <> modified_at"
+)
+
+_COMMITTED = (
+    "com AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY finished_at DESC, run_id DESC) AS rn "
+    "FROM refresh_runs WHERE status = 'committed') WHERE rn = 1)"
+)
+
+RESUME_AFTER_STOP_SQL = (
+    f"WITH {_OBSERVED}, {_COMMITTED}, "
+    "tries AS (SELECT path, file_modified_at, status FROM (SELECT *, row_number() OVER (PARTITION BY path, file_modified_at "
+    "ORDER BY started_at DESC, run_id DESC) AS rn FROM refresh_runs) WHERE rn = 1) "
+    "SELECT cur.feed, cur.path, cur.version AS observed_version, com.file_modified_at AS committed_version, "
+    "tries.status AS last_status FROM cur LEFT JOIN com ON cur.path = com.path LEFT JOIN tries ON tries.path = cur.path "
+    "AND tries.file_modified_at = cur.version WHERE cur.version IS NOT NULL AND (com.file_modified_at IS NULL OR "
+    "com.file_modified_at <> cur.version)"
+)
+
+LOAD_RECONCILIATION_SQL = (
+    f"WITH {_COMMITTED}, held AS (SELECT 'crm' AS feed, source_file, count(*) AS n FROM crm_feed GROUP BY 2 UNION ALL "
+    "SELECT 'acme', source_file, count(*) FROM acme_feed GROUP BY 2 UNION ALL SELECT 'rapid', source_file, count(*) "
+    "FROM rapid_feed GROUP BY 2) SELECT com.feed, com.path, com.run_id, com.file_modified_at, com.rows_loaded, "
+    "coalesce(held.n, 0) AS rows_in_feed, coalesce(com.rows_loaded = coalesce(held.n, 0), false) AS matches FROM com "
+    "LEFT JOIN held ON held.feed = com.feed AND held.source_file = com.path"
+)
