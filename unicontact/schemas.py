@@ -61,7 +61,7 @@ def landing_schema(feed: str) -> T.StructType:
     fields = [T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS[feed]]
     fields.append(T.StructField("source_file", T.StringType(), True))
     if feed == "rapid":
-        fields.append(T.StructField("received_at", T.TimestampType(), True))
+        fields.append(T.StructField("received_at", T.TimestampNTZType(), True))
     return T.StructType(fields)
 
 
