@@ -6,14 +6,15 @@ a rule is quarantined with its raw values and the names of the failing columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unicontact.functions.normalize import conform_column, null_token
 from unicontact.schemas import FEED_COLUMNS, LANDING_EXTRAS, staging_schema
 
 FAILED = "failed_columns"
-_RAW = "__raw"
+CONFORMS = "__conforms"
+_RAW = "__raw_"
 
 
 def normalise_tokens(df: DataFrame, columns=None) -> DataFrame:
@@ -25,31 +26,42 @@ def normalise_tokens(df: DataFrame, columns=None) -> DataFrame:
 
 
 def conform_feed(raw: DataFrame, feed: str, flag_any_case: bool = False) -> DataFrame:
-    """Typed declared columns, the raw text under ``__raw``, any landing extras, and
-    ``failed_columns``: the declared columns, in order, whose value breaks a rule."""
-    typed, failures = [], []
+    """Typed declared columns, the raw text as ``__raw_<column>``, any landing
+    extras, and ``__conforms``: whether every value of the row keeps the rules.
+
+    The test is one boolean expression, so the load stays in generated code;
+    the list of failing columns is only built for quarantined rows.
+    """
+    typed, conforms = [], F.lit(True)
     for column in FEED_COLUMNS[feed]:
         value, failed = conform_column(column, null_token(column), flag_any_case)
         typed.append(value.alias(column))
-        failures.append(F.when(failed, F.lit(column)))
+        conforms = conforms & ~failed
     extras = [F.col(c) for c in LANDING_EXTRAS[feed] if c in raw.columns]
-    return raw.select(
-        *typed,
-        F.struct(*[F.col(c) for c in FEED_COLUMNS[feed]]).alias(_RAW),
-        *extras,
-        F.array_compact(F.array(*failures)).alias(FAILED),
-    )
+    raws = [F.col(c).alias(_RAW + c) for c in FEED_COLUMNS[feed]]
+    return raw.select(*typed, *raws, *extras, conforms.alias(CONFORMS))
+
+
+def failed_columns(feed: str, flag_any_case: bool = False) -> Column:
+    """The declared columns, in order, whose raw value breaks a rule."""
+    failures = []
+    for column in FEED_COLUMNS[feed]:
+        _, failed = conform_column(column, null_token(F.col(_RAW + column)), flag_any_case)
+        failures.append(F.when(failed, F.lit(column)))
+    return F.array_compact(F.array(*failures))
 
 
 def staged_rows(conformed: DataFrame, feed: str, keep=()) -> DataFrame:
     """Rows that conform, as the staging table holds them (plus any ``keep`` columns)."""
-    return conformed.where(F.size(FAILED) == 0).select(*FEED_COLUMNS[feed], *keep)
+    return conformed.where(F.col(CONFORMS)).select(*FEED_COLUMNS[feed], *keep)
 
 
 def quarantined_rows(conformed: DataFrame, feed: str) -> DataFrame:
     """Rows that break a rule: raw values, landing extras and the failed columns."""
     extras = [c for c in LANDING_EXTRAS[feed] if c in conformed.columns]
-    return conformed.where(F.size(FAILED) > 0).select(f"{_RAW}.*", *extras, FAILED)
+    return conformed.where(~F.col(CONFORMS)).select(
+        *[F.col(_RAW + c).alias(c) for c in FEED_COLUMNS[feed]], *extras, failed_columns(feed).alias(FAILED)
+    )
 
 
 def load_rows(raw: DataFrame, feed: str, flag_any_case: bool = False, keep=()) -> DataFrame:

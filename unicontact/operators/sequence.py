@@ -31,16 +31,21 @@ def with_sequence(
     name: str = "position",
     partitions: int | None = None,
     block: int = 1 << 20,
+    distinct: bool = False,
 ) -> DataFrame:
     """``df`` with a bigint column ``name`` first: the 0-based rank of each row in
     ``order``.  Rows that are equal in every column may take their positions in
-    any order among themselves."""
+    any order among themselves.  Pass ``distinct`` when no two rows are equal:
+    the copies need not be counted then, which saves a shuffle."""
     spark = df.sparkSession
     ensure_checkpointing(spark)
     columns = df.columns
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_COUNT))
+    if distinct:
+        counted = df.select(*columns, F.lit(1).cast("long").alias(_COUNT))
+    else:
+        counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_COUNT))
     blocks = counted.select(
         *columns,
         _COUNT,

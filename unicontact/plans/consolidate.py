@@ -123,26 +123,92 @@ def contact_order(preset: Preset = COMPAT) -> list[Column]:
 
 
 def number_contacts(merged: DataFrame, preset: Preset = COMPAT) -> DataFrame:
-    """contact_id 0 ... n-1 in canonical order, then the 15 columns."""
-    return with_sequence(merged.select(*CONTACT_COLUMNS), contact_order(preset), "contact_id")
+    """contact_id 0 ... n-1 in canonical order, then the 15 columns.  A merge
+    leaves one row per key, so rows are distinct unless sentinel keys pass
+    through unmerged."""
+    return with_sequence(
+        merged.select(*CONTACT_COLUMNS),
+        contact_order(preset),
+        "contact_id",
+        distinct=not preset.merge_pass_through_sentinels,
+    )
+
+
+class Consolidation:
+    """The stages of one consolidation, built lazily and shared.
+
+    With ``materialize`` (the default) the stages that later steps read more
+    than once are checkpointed to the shared checkpoint folder: the
+    deduplicated rapid rows and the rapid-crm link (each link reads both of its
+    inputs three times) and the filled contact rows (enrichment reads them
+    twice).  That computes each once and cuts the lineage, so a lost executor
+    recomputes from the last checkpoint, not from the landing tables.
+    """
+
+    def __init__(self, rapid: DataFrame, crm: DataFrame, acme: DataFrame, preset: Preset = COMPAT, materialize: bool = True):
+        self.rapid, self.crm, self.acme, self.preset = rapid, crm, acme, preset
+        self.materialize = materialize
+        if materialize:
+            ensure_checkpointing(rapid.sparkSession)
+        self._stages = {}
+
+    def _stage(self, name, build, keep: bool = False):
+        if name not in self._stages:
+            df = build()
+            self._stages[name] = df.checkpoint(eager=True) if (keep and self.materialize) else df
+        return self._stages[name]
+
+    @property
+    def deduped(self) -> DataFrame:
+        return self._stage("rapid_deduped", lambda: dedupe_rapid(self.rapid, self.preset), keep=True)
+
+    @property
+    def rapid_crm(self) -> DataFrame:
+        return self._stage("rapid_crm_linked", lambda: link_rapid_crm(self.deduped, self.crm, self.preset), keep=True)
+
+    @property
+    def linked(self) -> DataFrame:
+        return self._stage("all_feeds_linked", lambda: link_all_feeds(self.acme, self.rapid_crm, self.preset))
+
+    @property
+    def combined(self) -> DataFrame:
+        return self._stage("combined_contacts", lambda: combined_contacts(self.linked))
+
+    @property
+    def filled(self) -> DataFrame:
+        return self._stage("filled_contacts", lambda: fill_contact_defaults(self.combined), keep=True)
+
+    @property
+    def donors(self) -> DataFrame:
+        return self._stage("company_donors", lambda: donors_for(self.filled, self.preset))
+
+    @property
+    def enriched(self) -> DataFrame:
+        return self._stage(
+            "enriched_contacts", lambda: enrich(self.filled, self.donors, fill_only=self.preset.enrich_fill_only)
+        )
+
+    @property
+    def merged(self) -> DataFrame:
+        return self._stage("merged_contacts", lambda: merge_contacts(self.enriched, self.preset))
+
+    @property
+    def numbered(self) -> DataFrame:
+        return self._stage("contacts", lambda: number_contacts(self.merged, self.preset))
+
+    def stages(self) -> dict:
+        """Every stage built so far, by name."""
+        return dict(self._stages)
 
 
 def consolidate(rapid: DataFrame, crm: DataFrame, acme: DataFrame, preset: Preset = COMPAT, views: dict | None = None) -> DataFrame:
     """From staged feeds to numbered contacts.
 
     ``views``, when given, receives each stage by name, so a caller can publish
-    or inspect it.  The filled contact rows are checkpointed: enrichment reads
-    them twice and the merge and numbering follow, so the link chain is
-    computed once and its lineage is cut.
+    or inspect it.
     """
-    ensure_checkpointing(rapid.sparkSession)
-    stages = {} if views is None else views
-    stages["rapid_deduped"] = deduped = dedupe_rapid(rapid, preset)
-    stages["rapid_crm_linked"] = rc = link_rapid_crm(deduped, crm, preset)
-    stages["all_feeds_linked"] = linked = link_all_feeds(acme, rc, preset)
-    stages["combined_contacts"] = combined = combined_contacts(linked)
-    filled = fill_contact_defaults(combined).checkpoint(eager=True)
-    stages["filled_contacts"] = filled
-    stages["enriched_contacts"] = enriched = enrich_contacts(filled, preset)
-    stages["merged_contacts"] = merged = merge_contacts(enriched, preset)
-    return number_contacts(merged, preset)
+    run = Consolidation(rapid, crm, acme, preset)
+    numbered = run.numbered
+    if views is not None:
+        views.update({k: v for k, v in run.stages().items() if k != "contacts"})
+    return numbered

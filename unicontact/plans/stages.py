@@ -22,54 +22,12 @@ from unicontact.presets import COMPAT, CORRECTED, Preset
 from unicontact.schemas import ALL_FEEDS_COLUMNS, CONTACT_COLUMNS, FEED_COLUMNS
 
 
-class Stages:
-    """Lazily built stages of one consolidation over one set of landing tables."""
+class Stages(C.Consolidation):
+    """The consolidation stages over one set of landing tables, staged in memory."""
 
     def __init__(self, spark: SparkSession, data_dir: str, preset: Preset = COMPAT):
-        self.spark, self.data_dir, self.preset = spark, data_dir, preset
         self.feeds = staged_feeds(spark, data_dir, preset)
-        self._cache = {}
-
-    def _get(self, name, build):
-        if name not in self._cache:
-            self._cache[name] = build()
-        return self._cache[name]
-
-    @property
-    def deduped(self) -> DataFrame:
-        return self._get("deduped", lambda: C.dedupe_rapid(self.feeds["rapid"], self.preset))
-
-    @property
-    def rapid_crm(self) -> DataFrame:
-        return self._get("rapid_crm", lambda: C.link_rapid_crm(self.deduped, self.feeds["crm"], self.preset))
-
-    @property
-    def linked(self) -> DataFrame:
-        return self._get("linked", lambda: C.link_all_feeds(self.feeds["acme"], self.rapid_crm, self.preset))
-
-    @property
-    def combined(self) -> DataFrame:
-        return self._get("combined", lambda: C.combined_contacts(self.linked))
-
-    @property
-    def filled(self) -> DataFrame:
-        return self._get("filled", lambda: C.fill_contact_defaults(self.combined))
-
-    @property
-    def donors(self) -> DataFrame:
-        return self._get("donors", lambda: C.donors_for(self.filled, self.preset))
-
-    @property
-    def enriched(self) -> DataFrame:
-        return self._get("enriched", lambda: C.enrich_contacts(self.filled, self.preset))
-
-    @property
-    def merged(self) -> DataFrame:
-        return self._get("merged", lambda: C.merge_contacts(self.enriched, self.preset))
-
-    @property
-    def numbered(self) -> DataFrame:
-        return self._get("numbered", lambda: C.number_contacts(self.merged, self.preset))
+        super().__init__(self.feeds["rapid"], self.feeds["crm"], self.feeds["acme"], preset)
 
 
 def group_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+RECOMMENDED_CONF = {
+    # Re-plan at run time: coalesce small shuffle partitions, split skewed
+    # join partitions, and broadcast a join side only once its measured size
+    # is below the broadcast threshold.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def session(app: str = "unicontact", master: str | None = None, conf: dict | None = None) -> SparkSession:
+    """A session with the settings the jobs are planned for."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def ensure_checkpointing(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable in this session."""
     checkpoint_dir(spark)
