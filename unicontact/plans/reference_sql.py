@@ -537,3 +537,49 @@ LOAD_RECONCILIATION_SQL = (
     "coalesce(held.n, 0) AS rows_in_feed, coalesce(com.rows_loaded = coalesce(held.n, 0), false) AS matches FROM com "
     "LEFT JOIN held ON held.feed = com.feed AND held.source_file = com.path"
 )
+
+
+# --- quarantine and CSV text -----------------------------------------------------------
+
+
+def _quarantine_sql(feed: str) -> str:
+    checks = []
+    for c in FEED_COLUMNS[feed]:
+        v = _tok(c)
+        if c in DATE_COLUMNS:
+            checks.append((c, f"{v} IS NOT NULL AND {_date(v)} IS NULL"))
+        elif c in INT_COLUMNS:
+            checks.append((c, f"{v} IS NOT NULL AND {_int(v)} IS NULL"))
+        elif c in FLAG_COLUMNS:
+            continue
+        elif c == "name":
+            checks.append((c, f"length(coalesce({v}, 'N/A')) > 255"))
+        elif c == "phone_number":
+            checks.append((c, f"length(CASE WHEN starts_with({v}, '-') THEN 'N/A' ELSE {v} END) > 255"))
+        else:
+            checks.append((c, f"length({v}) > 255"))
+    failed = "list_filter([" + ", ".join(f"CASE WHEN {cond} THEN '{c}' END" for c, cond in checks) + "], lambda x: x IS NOT NULL)"
+    values = "[" + ", ".join(FEED_COLUMNS[feed]) + "]"
+    return (
+        f"SELECT * FROM (SELECT '{feed}' AS feed, source_file, {values} AS raw_values, {failed} AS failed_columns "
+        f"FROM {feed}_feed) WHERE len(failed_columns) > 0"
+    )
+
+
+FEED_QUARANTINE_SQL = " UNION ALL ".join(_quarantine_sql(f) for f in ("crm", "acme", "rapid"))
+
+
+def _csv_text(c: str) -> str:
+    if c in ("created_at", "updated_at"):
+        return f"coalesce(strftime({c}, '%Y-%m-%d'), 'N/A') AS {c}"
+    if c == "do_not_call":
+        return f"CASE WHEN {c} THEN 'true' ELSE 'false' END AS {c}"
+    if c in ("company_revenue", "company_employees"):
+        return f"CAST({c} AS VARCHAR) AS {c}"
+    return c
+
+
+CONTACTS_CSV_TEXT_SQL = (
+    f"SELECT CAST(contact_id AS VARCHAR) AS contact_id, {', '.join(_csv_text(c) for c in CONTACT_COLUMNS)} "
+    f"FROM ({CONTACTS_SQL})"
+)
