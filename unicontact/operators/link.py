@@ -10,8 +10,11 @@ small side at run time, broadcast) join, never a nested loop.  The full outer
 join is written as an inner join for the pairs plus two anti joins for the
 rows that matched nothing: adaptive execution can split a skewed inner or
 anti join (a shared mailbox), which it cannot do for a full outer join, and
-the three joins reuse one shuffle of each side.  Rows with a null email can
-match nothing, so they bypass the joins instead of piling into one partition.
+each side is read by all three joins, so pass materialised inputs (a table or
+a checkpoint, as the consolidation does) rather than a long lazy plan, which
+the optimiser would otherwise copy into every branch.  Rows with a null email
+can match nothing, so they bypass the joins instead of piling into one
+partition.
 """
 
 from __future__ import annotations
