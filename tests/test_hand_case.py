@@ -29,3 +29,24 @@ def test_hand_case(spark, preset, expected, counts):
     want = sorted(tuple(v if v != "" else None for v in r.values()) for r in H.rows(expected))
     want = [tuple("N/A" if v is None else v for v in r) for r in want]
     assert got == want
+
+
+def test_hand_case_from_csv_files(spark, scratch):
+    import os
+
+    from unicontact.plans.jobs import consolidate_csv_feeds, contacts_csv_path
+    from unicontact.sources.csv_sink import read_contacts_csv
+    from unicontact.sources.tables import Warehouse
+
+    paths = {}
+    for feed, text in (("rapid", H.RAPID_CSV), ("crm", H.CRM_CSV), ("acme", H.ACME_CSV)):
+        paths[feed] = os.path.join(scratch, f"{feed}.csv")
+        with open(paths[feed], "w") as f:
+            f.write(text)
+    root = os.path.join(scratch, "warehouse")
+    contacts = consolidate_csv_feeds(spark, paths, root)
+    assert contacts.count() == 8
+    back = read_contacts_csv(spark, contacts_csv_path(Warehouse(spark, root)))
+    got = sorted(tuple(r) for r in back.collect())
+    want = sorted(tuple(r.values()) for r in H.rows(H.EXPECTED_COMPAT))
+    assert got == want
