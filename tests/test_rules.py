@@ -224,3 +224,19 @@ def test_dedupe_and_merge_are_idempotent(spark):
     merged = Consolidation(feeds["rapid"], feeds["crm"], feeds["acme"]).merged
     again = merge_records(merged)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_literal_merge_reading(spark):
+    from conftest import data_dir
+    from unicontact.plans.stages import merge_by_name_phone, merge_by_name_phone_literal
+
+    folder = data_dir("sf0.001")
+    merged = {(r["name"], r["phone_number"]): r for r in merge_by_name_phone(spark, folder).collect()}
+    literal = merge_by_name_phone_literal(spark, folder).collect()
+    assert len(literal) == len(merged)
+    for r in literal:
+        survivor = merged[(r["name"], r["phone_number"])]
+        assert r["created_at"] == ""
+        expected = survivor["updated_at"].strftime("%m/%d/%y") if survivor["updated_at"] else "//A/A"
+        assert r["updated_at"] == expected
+        assert r["email_address"] == survivor["email_address"]
