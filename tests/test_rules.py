@@ -240,3 +240,23 @@ def test_literal_merge_reading(spark):
         expected = survivor["updated_at"].strftime("%m/%d/%y") if survivor["updated_at"] else "//A/A"
         assert r["updated_at"] == expected
         assert r["email_address"] == survivor["email_address"]
+
+
+def test_load_writes_staging_and_quarantine_in_one_pass(spark, scratch):
+    from conftest import data_dir
+    from unicontact.operators.load import load_feed
+    from unicontact.plans.feed_rules import quarantine_rows
+    from unicontact.plans.inputs import raw_feed
+    from unicontact.sources.tables import Warehouse
+
+    folder = data_dir("odd")
+    warehouse = Warehouse(spark, os.path.join(scratch, "wh"))
+    for feed in ("acme", "rapid"):
+        raw = raw_feed(spark, folder, feed)
+        for _ in range(2):
+            staged = load_feed(warehouse, raw, feed)
+        quarantine = warehouse.table(f"{feed}_quarantine")
+        assert staged.count() + quarantine.count() == raw.count()
+        expected = sorted(r["failed_columns"] for r in quarantine_rows(raw, feed).collect())
+        assert sorted(r["failed_columns"] for r in quarantine.collect()) == expected
+        assert quarantine.where(F.size("failed_columns") == 0).count() == 0

@@ -7,10 +7,11 @@ a rule is quarantined with its raw values and the names of the failing columns.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from unicontact.functions.normalize import conform_column, null_token
-from unicontact.schemas import FEED_COLUMNS, LANDING_EXTRAS, staging_schema
+from unicontact.schemas import FEED_COLUMNS, LANDING_EXTRAS, landing_schema, staging_schema
 
 FAILED = "failed_columns"
 CONFORMS = "__conforms"
@@ -43,12 +44,14 @@ def conform_feed(raw: DataFrame, feed: str, flag_any_case: bool = False) -> Data
 
 
 def failed_columns(feed: str, flag_any_case: bool = False) -> Column:
-    """The declared columns, in order, whose raw value breaks a rule."""
+    """The declared columns, in order, whose raw value breaks a rule (for rows
+    that break at least one; built from string functions that stay in
+    generated code)."""
     failures = []
     for column in FEED_COLUMNS[feed]:
         _, failed = conform_column(column, null_token(F.col(_RAW + column)), flag_any_case)
         failures.append(F.when(failed, F.lit(column)))
-    return F.array_compact(F.array(*failures))
+    return F.split(F.concat_ws(",", *failures), ",")
 
 
 def staged_rows(conformed: DataFrame, feed: str, keep=()) -> DataFrame:
@@ -69,15 +72,40 @@ def load_rows(raw: DataFrame, feed: str, flag_any_case: bool = False, keep=()) -
     return staged_rows(conform_feed(raw, feed, flag_any_case), feed, keep)
 
 
-def load_feed(warehouse, raw: DataFrame, feed: str, flag_any_case: bool = False) -> DataFrame:
-    """Replace the feed's staging table in full and its quarantine table.
+def quarantine_schema(feed: str) -> T.StructType:
+    """The quarantine table: raw values as ``raw_<column>``, landing extras and
+    the failed columns."""
+    fields = [T.StructField("raw_" + c, T.StringType()) for c in FEED_COLUMNS[feed]]
+    extras = landing_schema(feed)
+    fields += [extras[c] for c in LANDING_EXTRAS[feed]]
+    fields.append(T.StructField(FAILED, T.ArrayType(T.StringType())))
+    return T.StructType(fields)
+
 
-    The staging table is created from its declared schema when absent.  Both
-    writes scan the raw feed: the quarantine is normally tiny, so this costs
-    less than keeping every conformed row around between the two writes.
+def load_feed(warehouse, raw: DataFrame, feed: str, flag_any_case: bool = False) -> DataFrame:
+    """Replace the feed's staging table and its quarantine table in full, in one pass.
+
+    The raw feed is read once and written once, partitioned by whether the row
+    conforms: conforming rows carry their typed values and are the staging
+    table, the others carry their raw text and failed columns and are the
+    quarantine.  Each side's unused columns are null, which Parquet stores at
+    almost no cost.  Both tables are created from their declared schemas when
+    absent, and loading twice leaves one copy.
     """
     conformed = conform_feed(raw, feed, flag_any_case)
-    staged = warehouse.replace_table(f"{feed}_staging", staged_rows(conformed, feed), staging_schema(feed))
-    quarantine = quarantined_rows(conformed, feed)
-    warehouse.replace_table(f"{feed}_quarantine", quarantine, quarantine.schema)
-    return staged
+    ok = F.col(CONFORMS)
+    extras = [c for c in LANDING_EXTRAS[feed] if c in conformed.columns]
+    out = conformed.select(
+        *[F.when(ok, F.col(c)).alias(c) for c in FEED_COLUMNS[feed]],
+        *[F.when(~ok, F.col(_RAW + c)).alias("raw_" + c) for c in FEED_COLUMNS[feed]],
+        *[F.when(~ok, F.col(c)).alias(c) for c in extras],
+        F.when(~ok, failed_columns(feed, flag_any_case)).alias(FAILED),
+        ok.alias("conforms"),
+    )
+    folder = warehouse.load_folder(feed)
+    out.write.mode("overwrite").partitionBy("conforms").parquet(folder)
+    for name, schema in ((f"{feed}_staging", staging_schema(feed)), (f"{feed}_quarantine", quarantine_schema(feed))):
+        warehouse.make_folder(warehouse.location(name))
+        warehouse.ensure_table(name, schema)
+        warehouse.refresh(name)
+    return warehouse.table(f"{feed}_staging")
