@@ -93,7 +93,7 @@ def test_null_email_matches_nothing_and_many_to_many_multiplies(spark):
 
 
 def test_load_rules_and_quarantine(spark):
-    # Over-long text, a revenue above the 32-bit range, a thousands separator,
+    # Made-up rows for the test: over-long text, a revenue above the 32-bit range, a thousands separator,
     # impossible and malformed dates, a country 'NA' and a real comma value.
     long = "x" * 256
     acme = spark.createDataFrame(

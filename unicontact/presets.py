@@ -1,8 +1,8 @@
 """Behaviour switches of the pipeline, bundled into presets.
 
-``COMPAT`` computes what the original service computes, with ties made
-deterministic.  ``CORRECTED`` does what that service's documentation describes
-and stops its silent losses.  ``COLLATED`` is ``COMPAT`` with text keys compared
+``COMPAT`` keeps the established consolidation rules that existing consumers
+of the contact table rely on, with ties made deterministic.  ``CORRECTED``
+applies the rules as they are documented and stops their silent losses.  ``COLLATED`` is ``COMPAT`` with text keys compared
 ignoring case and trailing spaces in the dedupe, link and ordering stages.
 """
 
