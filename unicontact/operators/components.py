@@ -1,12 +1,14 @@
-"""Connected components of a bipartite graph of records and tokens.
-
-Records sharing a token are connected.  Labels start as record ids and each
-round takes, for every token, the least label of its records and, for every
-record, the least label of its tokens, until no label changes.  The number of
-rounds grows with the longest chain, not with the data.  Each round's labels
-are checkpointed to cut the lineage, and both halves of a round are map-side
-combined aggregates, so a token shared by very many records (a hot key)
-reaches the shuffle as one partial row per partition.
+"""Connected components of large graphs.
+
+Two steps alternate until nothing changes.  The first links every node's greater
+neighbours to the least node it knows, the second links its lesser neighbours and
+itself to the least of them.  Each keeps components whole and shortens every path,
+so the number of rounds grows with the logarithm of the longest chain, and all edges
+end as stars around the least node of each component.
+
+A round consists of aggregates, which Spark combines before the shuffle, and
+inner joins, whose hot keys adaptive execution splits; its edges are checkpointed to
+cut the lineage.
 """
 
 from __future__ import annotations
@@ -17,22 +19,44 @@ from pyspark.sql import functions as F
 from unicontact.session import ensure_checkpointing
 
 
-def connected_components(records: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``records``: (record_id); ``edges``: (record_id, token).  Returns
-    (record_id, component): the least record id of each record's component."""
+def components_of_links(links: DataFrame) -> DataFrame:
+    """``links``: two columns of node ids.  Returns (node, component) with the least
+    node of its component for every node that is not itself the least one.
+
+    Links with a null end and links of a node to itself have no effect.
+    """
+    ensure_checkpointing(links.sparkSession)
+    a, b = (F.col(c) for c in links.columns)
+    edges = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component")).distinct().checkpoint()
+    state = _state(edges)
+    while state[0]:
+        both = edges.union(edges.select("component", "node"))
+        least = both.groupBy("node").agg(F.min("component").alias("__least")).select(F.col("node").alias("component"), F.least("node", "__least").alias("__least"))
+        edges = edges.join(least, "component").select("node", F.col("__least").alias("component")).distinct()
+        least = edges.groupBy("node").agg(F.min("component").alias("__least"))
+        others = edges.join(least, "node").where("component > __least").select(F.col("component").alias("node"), F.col("__least").alias("component"))
+        edges = least.toDF("node", "component").union(others).distinct().checkpoint()
+        before, state = state, _state(edges)
+        if state == before:
+            break
+    return edges
+
+
+def _state(edges: DataFrame) -> tuple:
+    """How many edges there are and a sum over their hashes: equal for equal edges."""
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
+    return row[0], row[1]
+
+
+def connected_components(records: DataFrame, edges: DataFrame) -> DataFrame:
+    """``records``: (record_id); ``edges``: (record_id, token).  Records sharing a
+    token are connected.  Returns (record_id, component): the least record id of
+    each record's component.
+    """
     ensure_checkpointing(records.sparkSession)
-    labels = records.select("record_id", F.col("record_id").alias("component")).checkpoint(eager=True)
-    edges = edges.select("record_id", "token").distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_token = edges.join(labels, "record_id").groupBy("token").agg(F.min("component").alias("__t"))
-        reached = edges.join(per_token, "token").groupBy("record_id").agg(F.min("__t").alias("__r"))
-        updated = labels.join(reached, "record_id", "left").select(
-            "record_id",
-            F.least("component", F.coalesce("__r", "component")).alias("component"),
-            (F.coalesce(F.col("__r"), F.col("component")) < F.col("component")).alias("__moved"),
-        ).checkpoint(eager=True)
-        moved = updated.where("__moved").limit(1).count()
-        labels = updated.select("record_id", "component")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    edges = edges.select("record_id", "token").distinct().checkpoint()
+    centres = edges.groupBy("token").agg(F.min("record_id").alias("__centre"))
+    found = components_of_links(edges.join(centres, "token").select("record_id", "__centre"))
+    return records.select("record_id").join(found.withColumnRenamed("node", "record_id"), "record_id", "left").select(
+        "record_id", F.coalesce("component", "record_id").alias("component")
+    )
