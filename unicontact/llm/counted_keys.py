@@ -72,7 +72,7 @@ def stored_batches(documents: DataFrame) -> DataFrame:
     def stored(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of(arrived):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            with pa.ipc.new_stream(sink, batch.rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))) as writer:
                 writer.write_batch(batch.rows)
             yield pa.RecordBatch.from_arrays([pa.array([batch.number]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["batch", "rows"])
 
