@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from unicontact.llm.words import MARKS, Texts, distinct, runs_of, spelled, steps, texts_of
+from unicontact.llm.words import MARKS, Texts, distinct, spelled, steps, texts_of
 
 #: Letters of a longer word that make a term of their own.
 STEM = 5
@@ -41,7 +41,7 @@ def _term_hashes(texts: Texts) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]
         place = np.repeat(np.arange(part.start, part.stop), words.counts)
         longer = words.ends - words.starts > STEM
         stems = words.hashes(words.starts[longer], words.starts[longer] + STEM) ^ _STEM_SALT
-        yield part, np.concatenate([words.hashes(words.starts, words.ends), stems]), np.concatenate([place, place[longer]])
+        yield part, np.concatenate([words.hashes(words.starts, words.ends), stems]) & ~np.uint64(1), np.concatenate([place, place[longer]])
 
 
 def _sampled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,6 +62,28 @@ def _outputs(model: ToxicityModel, terms: np.ndarray, rows: np.ndarray, n: int)
     return model.base + np.bincount(rows, model.weights[terms], n) + 0.5 * ((sums**2).sum(1) - own), sums
 
 
+def _telling_terms(texts: list[np.ndarray], labels: np.ndarray, least_chi2: float) -> np.ndarray:
+    """Terms in five texts or more whose presence depends on the label, clearest first."""
+    n, toxic = len(labels), labels.sum()
+    if not 0 < toxic < n:
+        return np.zeros(0, np.uint64)
+    # A term's lowest bit makes room for the label, so that one array is sorted in place.
+    marked = np.empty(sum(map(len, texts)), np.uint64)
+    end = 0
+    for terms, label in zip(texts, labels):
+        marked[end : end + len(terms)] = (terms & ~np.uint64(1)) | np.uint64(label)
+        end += len(terms)
+    marked.sort()
+    starts = np.flatnonzero(np.diff(marked >> np.uint64(1), prepend=np.uint64(1 << 63)))
+    held = np.diff(np.append(starts, len(marked)))
+    starts, held = starts[held >= 5], held[held >= 5]
+    both = np.array([marked[s : s + h].view(np.int64).__and__(1).sum() for s, h in zip(starts, held)], float)
+    expected = held * toxic / n
+    chi2 = (both - expected) ** 2 / np.maximum(expected * (1 - toxic / n) * (1 - held / n), 1e-9)
+    chosen = np.flatnonzero(chi2 >= least_chi2)
+    return marked[starts[chosen[np.argsort(-chi2[chosen], kind="stable")]]] & ~np.uint64(1)
+
+
 def fit_toxicity(
     sample: DataFrame, factors: int = 4, most_terms: int = 4096, least_chi2: float = 25.0, epochs: int = 60, rate: float = 0.2, decay: float = 1e-6
 ) -> ToxicityModel:
@@ -70,29 +92,20 @@ def fit_toxicity(
     Without rows, or with one label only, the model has no terms and scores every
     text with the share of label 1 (one half without rows).
     """
-    table = sample.select("text", "label").mapInArrow(_sampled_terms, "label int, terms binary").toArrow()
+    table = sample.select("text", "label").mapInArrow(_sampled_terms, "label int, terms binary").toArrow().combine_chunks()
     labels = table["label"].to_numpy().astype(float)
-    texts = [np.frombuffer(x, np.uint64) for x in table["terms"].to_pylist()]
     n, toxic = len(labels), labels.sum()
     base = float(np.log((toxic + 0.5) / (n - toxic + 0.5)))
-    lengths = np.array([len(x) for x in texts], np.int64)
-    hashes = np.concatenate([*texts, np.zeros(0, np.uint64)])
-    order = np.argsort(hashes)
-    starts = runs_of(hashes[order])
-    if not 0 < toxic < n or not len(starts):
+    # The terms of all texts lie one behind the other in the column's own buffer.
+    texts = [np.frombuffer(x.as_buffer() or b"", np.uint64) for x in table["terms"]]
+    terms = _telling_terms(texts, labels, least_chi2)[:most_terms]
+    if not 0 < toxic < n or not len(terms):
         return ToxicityModel(np.zeros(0, np.uint64), base, np.zeros(0), np.zeros((0, factors)))
-    held = np.diff(np.append(starts, len(order)))
-    both = np.add.reduceat(np.repeat(labels, lengths)[order], starts)
-    expected = held * toxic / n
-    chi2 = (both - expected) ** 2 / np.maximum(expected * (1 - toxic / n) * (1 - held / n), 1e-9)
-    chosen = np.flatnonzero((held >= 5) & (chi2 >= least_chi2))
-    chosen = np.sort(chosen[np.argsort(-chi2[chosen], kind="stable")[:most_terms]])
-    terms = hashes[order][starts[chosen]]
-
-    at = np.minimum(np.searchsorted(terms, hashes), max(len(terms) - 1, 0))
-    known = terms[at] == hashes if len(terms) else np.zeros(len(hashes), bool)
-    rows, at = np.repeat(np.arange(n), lengths)[known], at[known]
-    bounds = np.searchsorted(rows, np.arange(n + 1))
+    terms = np.sort(terms)
+    found = [np.flatnonzero(np.isin(terms, x, kind="sort")) for x in texts]
+    at, bounds = np.concatenate(found), np.append(0, np.cumsum([len(x) for x in found]))
+    del table, texts, found
+
     rng = np.random.default_rng(7)
     model = ToxicityModel(terms, base, np.zeros(len(terms)), rng.normal(0, 0.01, (len(terms), factors)))
     seen_w, seen_v, seen_b = np.full(len(terms), 1e-6), np.full((len(terms), factors), 1e-6), 1e-6
