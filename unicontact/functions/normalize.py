@@ -18,8 +18,8 @@ from unicontact.schemas import (
     SENTINEL,
 )
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_INTEGER = r"^-?[0-9]+$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_INTEGER = r"^-?[0-9]+\z"
 
 # Text a missing date is compared as when dates are compared as MM/DD/YY text;
 # '/' sorts below every digit, so a missing date is the lowest.

@@ -103,7 +103,7 @@ def load_feed(warehouse, raw: DataFrame, feed: str, flag_any_case: bool = False)
         ok.alias("conforms"),
     )
     folder = warehouse.load_folder(feed)
-    out.write.mode("overwrite").partitionBy("conforms").parquet(folder)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("conforms").parquet(folder)
     for name, schema in ((f"{feed}_staging", staging_schema(feed)), (f"{feed}_quarantine", quarantine_schema(feed))):
         warehouse.make_folder(warehouse.location(name))
         warehouse.ensure_table(name, schema)

@@ -38,7 +38,7 @@ from unicontact.schemas import (
 
 
 def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+    return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
 
 
 def _unpivot(df: DataFrame, ids, entries) -> DataFrame:

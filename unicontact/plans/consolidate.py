@@ -96,7 +96,8 @@ def fill_contact_defaults(combined: DataFrame) -> DataFrame:
 
 
 def donors_for(filled: DataFrame, preset: Preset = COMPAT) -> DataFrame:
-    return company_donors(filled, sentinel_key_has_donor=preset.sentinel_company_has_donor)
+    lead = [collation_key("name")] if preset.collated else []
+    return company_donors(filled, order=[*lead, *CONTACT_COLUMNS], sentinel_key_has_donor=preset.sentinel_company_has_donor)
 
 
 def enrich_contacts(filled: DataFrame, preset: Preset = COMPAT) -> DataFrame:

@@ -33,8 +33,10 @@ def approx_distinct_emails(spark: SparkSession, data_dir: str, rsd: float = 0.01
     change with the order or partitioning of the rows; ``rsd`` 0.01 keeps the
     5% bound at several standard errors.
     """
-    rolled = _emails(spark, data_dir).rollup("feed").agg(F.approx_count_distinct("email_address", rsd).alias("n"))
-    return rolled.select(F.coalesce("feed", F.lit("all")).alias("feed"), F.col("n").cast("double").alias("distinct_emails"))
+    email = F.col("email_address")
+    each = {f: F.when(F.col("feed") == f, email) for f in FEEDS} | {"all": email}
+    row = _emails(spark, data_dir).agg(*[F.approx_count_distinct(emails, rsd).cast("double").alias(name) for name, emails in each.items()])
+    return row.unpivot([], list(each), "feed", "distinct_emails")
 
 
 def approx_feed_overlap(spark: SparkSession, data_dir: str, lg_nom_entries: int = 20) -> DataFrame:

@@ -136,7 +136,7 @@ _ATTRS = ("country", "company_revenue", "company_employees", "company_industry")
 _COMPLETE = "country <> 'N/A' AND company_revenue <> -1 AND company_employees <> -1 AND company_industry <> 'N/A'"
 
 
-def contact_ctes(corrected: bool = False) -> str:
+def contact_ctes(corrected: bool = False, collated: bool = False) -> str:
     """CTEs ``combined``, ``filled``, ``donors``, ``enriched`` and ``merged``."""
     defaults = []
     for c in CONTACT_COLUMNS:
@@ -151,6 +151,7 @@ def contact_ctes(corrected: bool = False) -> str:
         else:
             defaults.append(f"coalesce({c}, 'N/A') AS {c}")
     plain = ", ".join(c for c in CONTACT_COLUMNS if c not in ("created_at", "updated_at"))
+    donor_order = ("lower(rtrim(name)) ASC NULLS FIRST, " if collated else "") + _CANON_ASC
     donor_filter = " AND company_name <> 'N/A'" if corrected else ""
     if corrected:
         attr = lambda a, s: f"CASE WHEN d.company_name IS NOT NULL AND f.{a} = {s} THEN d.{a} ELSE f.{a} END AS {a}"
@@ -176,7 +177,7 @@ def contact_ctes(corrected: bool = False) -> str:
         f"combined AS (SELECT {plain}, least(rc, ac, cc) AS created_at, greatest(ru, au, cu) AS updated_at FROM linked),\n"
         f"filled AS (SELECT {', '.join(defaults)}, created_at, updated_at FROM combined),\n"
         f"donors AS (SELECT company_name, {', '.join(_ATTRS)} FROM (SELECT *, row_number() OVER "
-        f"(PARTITION BY company_name ORDER BY {_CANON_ASC}) AS rn FROM filled WHERE {_COMPLETE}{donor_filter}) WHERE rn = 1),\n"
+        f"(PARTITION BY company_name ORDER BY {donor_order}) AS rn FROM filled WHERE {_COMPLETE}{donor_filter}) WHERE rn = 1),\n"
         f"enriched AS (SELECT {enriched_cols} FROM filled f LEFT JOIN donors d ON f.company_name = d.company_name),\n"
         f"{merged}"
     )
@@ -191,7 +192,7 @@ def pipeline_ctes(corrected: bool = False, collated: bool = False) -> str:
             loaded_feed_cte("acme"),
             dedupe_cte(corrected, collated),
             link_ctes(corrected, collated),
-            contact_ctes(corrected),
+            contact_ctes(corrected, collated),
         ]
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +28,20 @@ def read_landing_table(spark: SparkSession, path: str, feed: str) -> DataFrame:
 def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """CSV feed files with a header row, every column read as text.
 
-    Columns are found by their header names, so files may order them freely.
+    Columns are found by each file's own header, so files may order them freely;
+    files with one header are read together.
     Quoted fields may hold commas, doubled quotes and line breaks.  The file a
     row came from becomes ``source_file`` when the files do not carry one.
     """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).select("_metadata.file_path", "value", place.alias("place"))
+    first_lines = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    alike = first_lines.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
+    return reduce(DataFrame.unionByName, [_read_alike(spark, row["files"], feed) for row in alike] or [_read_alike(spark, path, feed)])
+
+
+def _read_alike(spark: SparkSession, files: str | list[str], feed: str) -> DataFrame:
+    """CSV files that share one header."""
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
@@ -38,7 +50,7 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(files)
     )
     if "source_file" not in df.columns:
         df = df.withColumn("source_file", F.col("_metadata.file_path"))
