@@ -94,25 +94,21 @@ def _compared(least: float, key: tuple, table: pa.Table) -> pa.Table:
     leaf, *blocks = (k.as_py() for k in key)
     ids, labels, copies, block = (np.asarray(table[c]) for c in ("node", "label", "copies", "block"))
     vectors = unit(_matrix(table["embedding"]))
-    reached = table["leaves"].to_pylist()
-    # Leaves before this one, filled up with numbers that match nothing.
-    before = np.full((len(ids), max(map(len, reached))), -1)
-    for k, leaves in enumerate(reached):
-        earlier = [x for x in leaves if x < leaf]
-        before[k, : len(earlier)] = earlier
     rows, columns = (np.flatnonzero(block == k) for k in blocks)
     links = (vectors[rows] @ vectors[columns].T >= least) & (labels[rows][:, None] == labels[columns][None, :])
     if blocks[0] == blocks[1]:
         np.fill_diagonal(links, False)
-    a, b = np.nonzero(links)
-    new = np.ones(len(a), bool)
-    for k in range(0, len(a), 100_000):
-        ours, theirs = before[rows[a[k : k + 100_000]]], before[columns[b[k : k + 100_000]]]
-        for own in ours.T:
-            new[k : k + 100_000] &= ~((own[:, None] == theirs) & (own[:, None] >= 0)).any(1)
-    gained = np.bincount(rows[a[new]], copies[columns[b[new]]], len(ids))
+    # Pairs that share an earlier leaf are counted there.
+    reached = table["leaves"].combine_chunks()
+    owner, earlier = np.repeat(np.arange(len(ids)), np.diff(np.asarray(reached.offsets))), np.asarray(reached.flatten())
+    owner, earlier = owner[earlier < leaf], np.unique(earlier[earlier < leaf], return_inverse=True)[1]
+    holds = np.zeros((len(ids), int(earlier.max(initial=-1)) + 1), np.float32)
+    holds[owner, earlier] = 1
+    new = links & (holds[rows] @ holds[columns].T == 0)
+    gained = np.zeros(len(ids), np.int64)
+    gained[rows] += new @ copies[columns]
     if blocks[0] != blocks[1]:
-        gained += np.bincount(columns[b[new]], copies[rows[a[new]]], len(ids))
+        gained[columns] += copies[rows] @ new
     nodes, partners = forest(links, ids[rows], ids[columns])
     gains = dict(zip(ids.tolist(), gained.tolist()))
     return pa.table({"node": nodes, "partner": partners, "gained": pa.array([int(gains[n]) for n in nodes.tolist()], pa.int64())})
