@@ -2,7 +2,7 @@
 
 from unicontact.operators.dedupe import date_bounds, keep_latest
 from unicontact.operators.enrich import canonical_order, company_donors, complete_rows, enrich, is_complete
-from unicontact.operators.link import COLLATED_RULE, EXACT_RULE, MatchRule, link, link_fold, match_pairs, unmatched_rows
+from unicontact.operators.link import COLLATED_RULE, EXACT_RULE, MatchRule, link, link_fold, matched_groups, unmatched_rows
 from unicontact.operators.load import conform_feed, load_feed, load_rows, normalise_tokens, quarantined_rows, staged_rows
 from unicontact.operators.merge import earliest_creation, latest_update_text, merge_records, recency_key
 from unicontact.operators.sequence import with_sequence
@@ -25,7 +25,7 @@ __all__ = [
     "link_fold",
     "load_feed",
     "load_rows",
-    "match_pairs",
+    "matched_groups",
     "merge_records",
     "normalise_tokens",
     "quarantined_rows",

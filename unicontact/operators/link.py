@@ -7,26 +7,29 @@ matching pair gives a row, and every row that matches nothing stays alone.
 
 Email equality is the join's equi-key, so the link is a sort-merge (or, for a
 small side at run time, broadcast) join, never a nested loop.  The full outer
-join is written as an inner join for the pairs plus two anti joins for the
-rows that matched nothing: adaptive execution can split a skewed inner or
-anti join (a shared mailbox), which it cannot do for a full outer join, and
-each side is read by all three joins, so pass materialised inputs (a table or
-a checkpoint, as the consolidation does) rather than a long lazy plan, which
-the optimiser would otherwise copy into every branch.  Rows with a null email
-can match nothing, so they bypass the joins instead of piling into one
-partition.
+join is written as a left outer join, which gives the pairs and the unmatched
+rows of the preferred side, plus an anti join for the unmatched rows of the
+other side.  Adaptive execution can split the left side of both when a shared
+mailbox is skewed, which it cannot do for a full outer join.  Each input is read
+by both joins, so pass materialised inputs (a table or a checkpoint, as the
+consolidation does) rather than a long lazy plan.  Rows with a null email match
+nothing; a second join key spreads them over all partitions.
+
+:func:`matched_groups` counts matching pairs without building them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unicontact.functions.normalize import collation_key
 from unicontact.schemas import SENTINEL, SHARED
+from unicontact.session import ensure_checkpointing
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ def prefixed(df: DataFrame, prefix: str, columns=SHARED) -> DataFrame:
 
 def match_condition(p: DataFrame, o: DataFrame, rule: MatchRule, pp: str = "__p_", op: str = "__o_") -> Column:
     """The rule over two frames whose shared columns carry the prefixes ``pp`` and ``op``."""
-    cond = reduce(lambda a, b: a & b, [p[f"__pk_{c}"] == o[f"__ok_{c}"] for c in rule.equal])
+    cond = reduce(lambda a, b: a & b, [p[f"__pk_{c}"] == o[f"__ok_{c}"] for c in (*rule.equal, "")])
     wild = rule.sentinel_key()
     for c in rule.wildcard:
         pv, ov = rule.key(p[pp + c]), rule.key(o[op + c])
@@ -72,8 +75,13 @@ def match_condition(p: DataFrame, o: DataFrame, rule: MatchRule, pp: str = "__p_
     return cond
 
 
-def _with_equal_keys(df: DataFrame, prefix: str, tag: str, rule: MatchRule) -> DataFrame:
-    return df.select("*", *[rule.key(F.col(prefix + c)).alias(f"__{tag}k_{c}") for c in rule.equal])
+def _with_equal_keys(df: DataFrame, prefix: str, tag: str, rule: MatchRule, shared) -> DataFrame:
+    """The equality keys as columns, and a nameless one that follows from them; where
+    one of them is null it follows from the row, so that such rows spread."""
+    keys = [rule.key(F.col(prefix + c)) for c in rule.equal]
+    known = reduce(lambda a, b: a & b, [k.isNotNull() for k in keys])
+    spread = F.when(known, F.xxhash64(*keys)).otherwise(F.xxhash64(*[F.col(prefix + c) for c in shared]))
+    return df.select("*", *[k.alias(f"__{tag}k_{c}") for k, c in zip(keys, rule.equal)], spread.alias(f"__{tag}k_"))
 
 
 def merged_value(p: Column, o: Column, skip_sentinels: bool, sentinel: str = SENTINEL) -> Column:
@@ -91,30 +99,74 @@ def _sides(preferred: DataFrame, other: DataFrame, rule: MatchRule, shared):
     overlap = (set(preferred.columns) & set(other.columns)) - set(shared)
     if overlap:
         raise ValueError(f"columns {sorted(overlap)} appear on both sides of the link")
-    p = _with_equal_keys(prefixed(preferred, "__p_", shared), "__p_", "p", rule)
-    o = _with_equal_keys(prefixed(other, "__o_", shared), "__o_", "o", rule)
-    p_keyed = p.where(reduce(lambda a, b: a & b, [F.col(f"__pk_{c}").isNotNull() for c in rule.equal]))
-    o_keyed = o.where(reduce(lambda a, b: a & b, [F.col(f"__ok_{c}").isNotNull() for c in rule.equal]))
-    p_loose = p.where(reduce(lambda a, b: a | b, [F.col(f"__pk_{c}").isNull() for c in rule.equal]))
-    o_loose = o.where(reduce(lambda a, b: a | b, [F.col(f"__ok_{c}").isNull() for c in rule.equal]))
-    return p, o, p_keyed, o_keyed, p_loose, o_loose
+    p = _with_equal_keys(prefixed(preferred, "__p_", shared), "__p_", "p", rule, shared)
+    o = _with_equal_keys(prefixed(other, "__o_", shared), "__o_", "o", rule, shared)
+    return p, o
 
 
-def match_pairs(preferred: DataFrame, other: DataFrame, rule: MatchRule = EXACT_RULE, shared=SHARED) -> DataFrame:
-    """Every matching pair, the shared columns of each side kept apart as
-    ``__p_<column>`` and ``__o_<column>``; each side's own columns as they are."""
-    _, _, p_keyed, o_keyed, _, _ = _sides(preferred, other, rule, shared)
-    pairs = p_keyed.join(o_keyed, match_condition(p_keyed, o_keyed, rule), "inner")
-    return pairs.drop(*[c for c in pairs.columns if c.startswith("__pk_") or c.startswith("__ok_")])
+def _without_keys(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(("__pk_", "__ok_"))])
 
 
 def unmatched_rows(preferred: DataFrame, other: DataFrame, rule: MatchRule = EXACT_RULE, shared=SHARED):
     """The rows of each side that match nothing on the other: (preferred, other)."""
-    p, o, p_keyed, o_keyed, p_loose, o_loose = _sides(preferred, other, rule, shared)
-    p_alone = p_keyed.join(o_keyed, match_condition(p_keyed, o_keyed, rule), "left_anti").unionByName(p_loose)
-    o_alone = o_keyed.join(p_keyed, match_condition(p_keyed, o_keyed, rule), "left_anti").unionByName(o_loose)
-    drop = lambda df: df.drop(*[c for c in df.columns if c.startswith("__pk_") or c.startswith("__ok_")])
-    return drop(p_alone), drop(o_alone)
+    p, o = _sides(preferred, other, rule, shared)
+    matches = match_condition(p, o, rule)
+    return _without_keys(p.join(o, matches, "left_anti")), _without_keys(o.join(p, matches, "left_anti"))
+
+
+def _counted_keys(df: DataFrame, rule: MatchRule, side: str, counts: dict[str, Column]) -> DataFrame:
+    """Sums of ``counts`` per equality keys and per way in which a row can match."""
+    away = {"preferred": "other", "other": "preferred"}[side]
+
+    def clauses(c: str):
+        value = rule.key(F.col(c))
+        wild = value.eqNullSafe(rule.sentinel_key())
+        return [("equal", value.isNotNull(), value), (side, wild, F.lit("")), (away, ~wild, F.lit(""))]
+
+    subsets = [s for n in range(1, len(rule.any_of) + 1) for s in combinations(rule.any_of, n)] or [()]
+    ways = []
+    for chosen in product(*[clauses(c) for c in rule.wildcard]):
+        for agree in subsets:
+            possible = [ok for _, ok, _ in chosen] + [F.col(c).isNotNull() for c in agree]
+            way = F.struct(
+                F.array(*[F.lit(clause) for clause, _, _ in chosen]).cast("array<string>").alias("wildcards"),
+                F.array(*[F.lit(c) for c in agree]).cast("array<string>").alias("agree"),
+                F.array(*[v for _, _, v in chosen], *[rule.key(F.col(c)) for c in agree]).cast("array<string>").alias("values"),
+            )
+            ways.append(F.when(reduce(lambda a, b: a & b, possible, F.lit(True)), way))
+    keyed = df.select(
+        *[rule.key(F.col(c)).alias(c) for c in rule.equal],
+        *[n.alias(c) for c, n in counts.items()],
+        F.explode(F.array_compact(F.array(*ways))).alias("way"),
+    ).where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in rule.equal]))
+    return keyed.groupBy(*rule.equal, "way").agg(*[F.sum(c).alias(c) for c in counts])
+
+
+def matched_groups(
+    preferred: DataFrame,
+    other: DataFrame,
+    preferred_counts: dict[str, Column],
+    other_counts: dict[str, Column],
+    rule: MatchRule = EXACT_RULE,
+) -> DataFrame:
+    """Matching pairs by group instead of one by one.
+
+    Rows of each side that can match in the same way are summed up first, so m rows
+    that match n others meet as one row.  A group holds the ``rule.equal`` columns,
+    ``wildcards`` (per wildcard column 'equal', or the side that alone holds the
+    sentinel), ``agree`` (the ``any_of`` columns with equal values), ``sign`` and the
+    sums of the named counts; the two sets of names must differ.
+
+    A pair is in one group for every set of ``any_of`` columns on which it agrees.
+    The sum of sign * preferred count * other count takes each pair once.
+    """
+    p = _counted_keys(preferred, rule, "preferred", preferred_counts)
+    o = _counted_keys(other, rule, "other", other_counts)
+    sign = F.when((F.size("way.agree") == 0) | (F.size("way.agree") % 2 == 1), 1).otherwise(-1)
+    return p.join(o, [*rule.equal, "way"]).select(
+        *rule.equal, "way.wildcards", "way.agree", sign.alias("sign"), *preferred_counts, *other_counts
+    )
 
 
 def link(
@@ -131,9 +183,11 @@ def link(
     Shared columns are merged by source priority, ``preferred`` first; every
     other column comes from its own side and is null where that side is absent.
     """
-    pairs = match_pairs(preferred, other, rule, shared)
-    p_alone, o_alone = unmatched_rows(preferred, other, rule, shared)
-    rows = pairs.unionByName(p_alone, allowMissingColumns=True).unionByName(o_alone, allowMissingColumns=True)
+    p, o = _sides(preferred, other, rule, shared)
+    matches = match_condition(p, o, rule)
+    rows = _without_keys(p.join(o, matches, "left_outer")).unionByName(
+        _without_keys(o.join(p, matches, "left_anti")), allowMissingColumns=True
+    )
     own = [c for c in rows.columns if not (c.startswith("__p_") or c.startswith("__o_"))]
     merged = [merged_value(F.col("__p_" + c), F.col("__o_" + c), skip_sentinels, rule.sentinel).alias(c) for c in shared]
     return rows.select(*merged, *own)
@@ -141,9 +195,12 @@ def link(
 
 def link_fold(feeds, rule: MatchRule = EXACT_RULE, skip_sentinels: bool = False, shared=SHARED) -> DataFrame:
     """Link an ordered list of feeds: start from the first, then link each next
-    feed with the result so far, the next feed's shared values winning."""
-    feeds = list(feeds)
-    result = feeds[0]
-    for feed in feeds[1:]:
+    feed with the result so far, the next feed's shared values winning.  Each
+    result but the last is stored, so every link is computed once."""
+    result, *others = feeds
+    for position, feed in enumerate(others):
+        if position:
+            ensure_checkpointing(result.sparkSession)
+            result = result.checkpoint()
         result = link(feed, result, rule, skip_sentinels, shared)
     return result

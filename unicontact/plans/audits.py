@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from unicontact.functions.normalize import null_token, parse_date, parse_int, text_recency
 from unicontact.operators.enrich import canonical_order
 from unicontact.operators.enrich import enrich
-from unicontact.operators.link import link, match_pairs, unmatched_rows
+from unicontact.operators.link import link_fold, matched_groups, unmatched_rows
 from unicontact.operators.load import conform_feed, staged_rows
 from unicontact.plans import consolidate as C
 from unicontact.plans.inputs import raw_feed, staged_feeds
@@ -220,43 +220,53 @@ def _link_inputs(spark: SparkSession, data_dir: str):
     return s, {"rapid_crm": (r, c), "acme": (a, s.rapid_crm)}
 
 
+def _pairs(p: str = "p", o: str = "o") -> Column:
+    """Matching pairs over the groups of ``matched_groups``, from one count of each side."""
+    return F.coalesce(F.sum(F.col("sign") * F.col(p) * F.col(o)), F.lit(0)).cast("long")
+
+
+def match_breakdown(preferred: DataFrame, other: DataFrame) -> DataFrame:
+    """Matching pairs by the clauses of the rule that held: names equal or a wildcard;
+    company names, domains or both equal."""
+    one = {"p": F.lit(1)}, {"o": F.lit(1)}
+    clause = F.when(F.col("wildcards")[0] == "equal", "equal").otherwise("wildcard").alias("name_clause")
+    n = F.col("p") * F.col("o")
+    agree = lambda *columns: F.coalesce(F.sum(F.when(F.col("agree") == F.array(*map(F.lit, columns)), n)), F.lit(0))
+    both = agree("company_name", "company_domain")
+    wide = matched_groups(preferred, other, *one).groupBy(clause).agg(
+        both.alias("both"), (agree("company_name") - both).alias("name"), (agree("company_domain") - both).alias("domain")
+    )
+    entries = [F.struct(F.lit(c).alias("company_clause"), F.col(c).alias("pairs")) for c in ("both", "name", "domain")]
+    return _unpivot(wide, ["name_clause"], entries).where(F.col("pairs") > 0)
+
+
 def link_match_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched pairs of both links by which clauses of the rule held."""
     _, links = _link_inputs(spark, data_dir)
-    parts = []
-    for name, (p, o) in links.items():
-        pairs = match_pairs(p, o)
-        cn = F.col("__p_company_name") == F.col("__o_company_name")
-        cd = F.col("__p_company_domain") == F.col("__o_company_domain")
-        parts.append(
-            pairs.select(
-                F.lit(name).alias("link"),
-                F.when(F.col("__p_name") == F.col("__o_name"), "equal").otherwise("wildcard").alias("name_clause"),
-                F.when(F.coalesce(cn, F.lit(False)) & F.coalesce(cd, F.lit(False)), "both")
-                .when(F.coalesce(cn, F.lit(False)), "name")
-                .otherwise("domain")
-                .alias("company_clause"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts).groupBy("link", "name_clause", "company_clause").agg(
-        F.count(F.lit(1)).alias("pairs")
+    return reduce(
+        DataFrame.unionByName,
+        [match_breakdown(p, o).select(F.lit(name).alias("link"), "*") for name, (p, o) in links.items()],
     )
 
 
-def link_fanout_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emails with two or more matching pairs in the rapid-crm link."""
-    _, links = _link_inputs(spark, data_dir)
-    r, c = links["rapid_crm"]
-    pairs = match_pairs(r, c).groupBy(F.col("__p_email_address").alias("email_address")).agg(
-        F.count(F.lit(1)).alias("pairs")
+def fanout_keys(rapid: DataFrame, crm: DataFrame) -> DataFrame:
+    """Emails with two or more matching pairs, and their rows on both sides."""
+    pairs = matched_groups(rapid, crm, {"p": F.lit(1)}, {"o": F.lit(1)}).groupBy("email_address").agg(
+        _pairs().alias("pairs")
     ).where(F.col("pairs") >= 2)
-    rapid_rows = r.groupBy("email_address").agg(F.count(F.lit(1)).alias("rapid_rows"))
-    crm_rows = c.groupBy("email_address").agg(F.count(F.lit(1)).alias("crm_rows"))
+    rapid_rows = rapid.groupBy("email_address").agg(F.count(F.lit(1)).alias("rapid_rows"))
+    crm_rows = crm.groupBy("email_address").agg(F.count(F.lit(1)).alias("crm_rows"))
     return pairs.join(rapid_rows, "email_address").join(crm_rows, "email_address").select(
         "email_address", "rapid_rows", "crm_rows", "pairs"
     )
 
 
+def link_fanout_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails with two or more matching pairs in the rapid-crm link."""
+    s = Stages(spark, data_dir, COMPAT)
+    return fanout_keys(C.link_side(s.deduped, "rapid"), C.link_side(s.feeds["crm"], "crm"))
+
+
 def unmatched_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per side of both links: rows, rows matching nothing, and those with no email."""
     _, links = _link_inputs(spark, data_dir)
@@ -299,37 +309,33 @@ def feed_email_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_email.groupBy("in_crm", "in_acme", "in_rapid").agg(F.count(F.lit(1)).alias("emails"))
 
 
+def sentinel_overrides(preferred: DataFrame, other: DataFrame) -> DataFrame:
+    """Per shared column, the matching pairs where the preferred side's 'N/A' beat a real value."""
+    flag = lambda cond: F.coalesce(cond, F.lit(False)).cast("int")
+    groups = matched_groups(
+        preferred,
+        other,
+        {f"p_{c}": flag(F.col(c) == SENTINEL) for c in SHARED},
+        {f"o_{c}": flag(F.col(c) != SENTINEL) for c in SHARED},
+    )
+    wide = groups.agg(*[_pairs(f"p_{c}", f"o_{c}").alias(c) for c in SHARED])
+    return _unpivot(wide, [], [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("pairs")) for c in SHARED])
+
+
 def sentinel_override_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched pairs where the preferred side's 'N/A' beat a real value, per link and column."""
     _, links = _link_inputs(spark, data_dir)
-    parts = []
-    for name, (p, o) in links.items():
-        pairs = match_pairs(p, o)
-        wide = pairs.agg(
-            *[
-                _count_if(
-                    (F.col(f"__p_{c}") == SENTINEL) & F.col(f"__o_{c}").isNotNull() & (F.col(f"__o_{c}") != SENTINEL)
-                ).alias(c)
-                for c in SHARED
-            ]
-        )
-        parts.append(
-            _unpivot(
-                wide,
-                [],
-                [F.struct(F.lit(name).alias("link"), F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("pairs")) for c in SHARED],
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(
+        DataFrame.unionByName,
+        [sentinel_overrides(p, o).select(F.lit(name).alias("link"), "*") for name, (p, o) in links.items()],
+    )
 
 
 def link_side_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the all-feeds link by which feeds contributed to them."""
     s = Stages(spark, data_dir, COMPAT)
-    r = C.link_side(s.deduped, "rapid").withColumn("has_rapid", F.lit(True))
-    c = C.link_side(s.feeds["crm"], "crm").withColumn("has_crm", F.lit(True))
-    a = C.link_side(s.feeds["acme"], "acme").withColumn("has_acme", F.lit(True))
-    linked = link(a, link(r, c))
+    feeds = {"crm": s.feeds["crm"], "rapid": s.deduped, "acme": s.feeds["acme"]}
+    linked = link_fold([C.link_side(df, f).withColumn(f"has_{f}", F.lit(True)) for f, df in feeds.items()])
     flags = [F.coalesce(F.col(f), F.lit(False)).alias(f) for f in ("has_rapid", "has_crm", "has_acme")]
     return linked.select(*flags).groupBy("has_rapid", "has_crm", "has_acme").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -141,7 +141,7 @@ class Consolidation:
     With ``materialize`` (the default) the stages that later steps read more
     than once are checkpointed to the shared checkpoint folder: the
     deduplicated rapid rows and the rapid-crm link (each link reads both of its
-    inputs three times) and the filled contact rows (enrichment reads them
+    inputs twice) and the filled contact rows (enrichment reads them
     twice).  That computes each once and cuts the lineage, so a lost executor
     recomputes from the last checkpoint, not from the landing tables.
     """
