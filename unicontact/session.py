@@ -61,5 +61,6 @@ def ensure_checkpointing(spark: SparkSession) -> None:
 
 def default_root(spark: SparkSession, data_dir: str) -> str:
     """A work folder for the feeds under ``data_dir``, inside the shared folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{checkpoint_dir(spark)}/unicontact/{digest}"
