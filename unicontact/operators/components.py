@@ -30,18 +30,28 @@ def components_of_links(links: DataFrame) -> DataFrame:
     edges = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component")).distinct().checkpoint()
     state = _state(edges)
     while state[0]:
-        both = edges.union(edges.select("component", "node"))
-        least = both.groupBy("node").agg(F.min("component").alias("__least")).select(F.col("node").alias("component"), F.least("node", "__least").alias("__least"))
+        least = _pairs(edges, ("node", "component"), ("component", "node")).groupBy("node").agg(F.min("component").alias("__least"))
+        least = least.select(F.col("node").alias("component"), F.least("node", "__least").alias("__least"))
         edges = edges.join(least, "component").select("node", F.col("__least").alias("component")).distinct()
         least = edges.groupBy("node").agg(F.min("component").alias("__least"))
-        others = edges.join(least, "node").where("component > __least").select(F.col("component").alias("node"), F.col("__least").alias("component"))
-        edges = least.toDF("node", "component").union(others).distinct().checkpoint()
+        linked = _pairs(edges.join(least, "node"), ("node", "__least"), ("component", "__least"))
+        edges = linked.where("node > component").distinct().checkpoint()
         before, state = state, _state(edges)
         if state == before:
             break
     return edges
 
 
+def _pairs(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """(node, component) for each of the pairs of columns of every row.
+
+    A union would read the rows twice, and Spark can fail to plan a union of
+    checkpointed rows whose known constraints name columns they no longer have.
+    """
+    both = [F.struct(F.col(a).alias("node"), F.col(b).alias("component")) for a, b in pairs]
+    return rows.select(F.explode(F.array(*both)).alias("pair")).select("pair.node", "pair.component")
+
+
 def _state(edges: DataFrame) -> tuple:
     """How many edges there are and a sum over their hashes: equal for equal edges."""
     row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
