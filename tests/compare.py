@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("crm_feed", "acme_feed", "rapid_feed", "feed_files", "refresh_runs")
+TABLES = ("crm_feed", "acme_feed", "rapid_feed", "crm_before", "acme_before", "feed_files", "refresh_runs")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

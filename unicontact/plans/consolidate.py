@@ -58,15 +58,16 @@ def dedupe_rapid(rapid: DataFrame, preset: Preset = COMPAT) -> DataFrame:
     return kept.select(*DEDUPED_RAPID_COLUMNS)
 
 
-def link_side(df: DataFrame, feed: str) -> DataFrame:
-    """A feed ready to be linked: shared columns, its own columns and its dates
-    under per-feed names."""
+def link_side(df: DataFrame, feed: str, keep=()) -> DataFrame:
+    """A feed ready to be linked: shared columns, its own columns, its dates
+    under per-feed names and any ``keep`` columns."""
     created, updated = FEED_DATES[feed]
     return df.select(
         *SHARED,
         *FEED_OWN[feed],
         F.col("created_at").alias(created),
         F.col("updated_at").alias(updated),
+        *keep,
     )
 
 

@@ -584,3 +584,41 @@ CONTACTS_CSV_TEXT_SQL = (
     f"SELECT CAST(contact_id AS VARCHAR) AS contact_id, {', '.join(_csv_text(c) for c in CONTACT_COLUMNS)} "
     f"FROM ({CONTACTS_SQL})"
 )
+
+# --- people, publications and topics ----------------------------------------------
+
+_STRINGS_ONLY = "len(list_filter(json_extract(intent_signals, '$[*]'), lambda x: json_type(x) <> 'VARCHAR')) = 0"
+COMPANY_INTENT_BY_MONTH_SQL = (
+    f"WITH {loaded_feed_cte('rapid')}, arrays AS (SELECT *, regexp_replace(trim(lower(company_domain)), '^www[.]', '') AS company "
+    f"FROM rapid_ok WHERE company_domain IS NOT NULL AND email_address IS NOT NULL AND updated_at IS NOT NULL "
+    f"AND CASE WHEN json_valid(intent_signals) THEN json_type(intent_signals) = 'ARRAY' AND {_STRINGS_ONLY} ELSE false END), "
+    f"t AS (SELECT company, unnest(CAST(CAST(intent_signals AS JSON) AS VARCHAR[])) AS topic, CAST(date_trunc('month', updated_at) AS DATE) AS month, "
+    f"trim(lower(email_address)) AS email FROM arrays), m AS (SELECT company, topic, month, count(DISTINCT email) AS people FROM t GROUP BY ALL) "
+    f"SELECT m.*, coalesce(p.people, 0) AS previous_people FROM m LEFT JOIN m p ON p.company = m.company AND p.topic = m.topic "
+    f"AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)"
+)
+
+
+def _contact_changes_sql() -> str:
+    body = pipeline_ctes() + f", numbered AS ({_numbered(_CANON_ASC)})"
+    earlier = (
+        "crm_feed AS (SELECT * FROM crm_before), acme_feed AS (SELECT * FROM acme_before), "
+        "rapid_feed AS (SELECT * FROM current_rapid WHERE received_at < TIMESTAMP '2024-04-01 00:00:00')"
+    )
+    values = [c for c in CONTACT_COLUMNS if c not in ("name", "phone_number")]
+    differing = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in values)
+    shown = ", ".join(f"CASE WHEN n.contact_id IS NULL THEN o.{c} ELSE n.{c} END AS {c}" for c in CONTACT_COLUMNS)
+    return (
+        f"WITH current_rapid AS (SELECT * FROM rapid_feed), n AS (WITH {body} SELECT * FROM numbered), "
+        f"o AS (WITH {earlier}, {body} SELECT * FROM numbered), "
+        f"j AS (SELECT o.contact_id AS old_id, n.contact_id AS new_id, list_filter([{differing}], lambda x: x IS NOT NULL) AS diff, {shown} "
+        f"FROM o FULL OUTER JOIN n ON o.name = n.name AND o.phone_number = n.phone_number) "
+        f"SELECT CASE WHEN old_id IS NOT NULL THEN old_id ELSE (SELECT coalesce(max(contact_id), -1) FROM o) "
+        f"+ row_number() OVER (PARTITION BY old_id IS NULL ORDER BY new_id) END AS contact_id, "
+        f"CASE WHEN old_id IS NULL THEN 'added' WHEN new_id IS NULL THEN 'removed' ELSE 'changed' END AS change, "
+        f"CASE WHEN old_id IS NULL OR new_id IS NULL THEN [] ELSE diff END AS changed_columns, {', '.join(CONTACT_COLUMNS)} "
+        f"FROM j WHERE old_id IS NULL OR new_id IS NULL OR len(diff) > 0"
+    )
+
+
+CONTACT_CHANGES_SQL = _contact_changes_sql()
