@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def observe_folder(spark: SparkSession, folder: str, feed: str, poll_at=None) -> DataFrame:
+def observe_folder(spark: SparkSession, folder: str, feed: str | Column, poll_at=None) -> DataFrame:
     """One poll of ``folder``: (obs_id, poll_at, feed, path, modified_at, size_bytes) per file.
 
+    ``feed`` is the feed of all files or an expression over their ``path``.
+
     The ``binaryFile`` source lists the files and, since the content column is
     not selected, never reads them.  ``obs_id`` follows from the poll's time and the
     path, so a repeated write of one poll repeats it.  Rows have the shape of the poll log, so
