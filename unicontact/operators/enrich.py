@@ -1,6 +1,6 @@
 """Company enrichment: copy one complete row's company attributes to its colleagues.
 
-The donor of a company is chosen by an aggregate (``min_by`` over the canonical
+The donor of a company is chosen by an aggregate (the least row in canonical
 order), which Spark pre-aggregates on the map side, so a very large employer
 costs one row per partition before the shuffle.  The donors are joined back on
 the company name with a left join: adaptive execution measures the donor table
@@ -47,7 +47,8 @@ def company_donors(
     candidates = complete_rows(df, sentinels)
     if not sentinel_key_has_donor:
         candidates = candidates.where(F.col(key) != F.lit(SENTINEL))
-    donor = F.min_by(F.struct(*attributes), F.struct(*order)).alias("__donor")
+    ordered = {c for c in order if isinstance(c, str)}
+    donor = F.min(F.struct(*order, *[a for a in attributes if a not in ordered])).alias("__donor")
     return candidates.groupBy(key).agg(donor).select(key, *[F.col(f"__donor.{a}").alias(a) for a in attributes])
 
 

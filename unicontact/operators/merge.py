@@ -1,10 +1,10 @@
 """Merge of contact rows that share a name and a phone number.
 
 One whole row survives per key: the most recent by the chosen date rule, the
-last in canonical order on a tie.  It is an aggregate (``max_by`` over a
-struct), combined on the map side before the shuffle, so even a key holding a
-large share of the rows (the sentinel pair) reaches the final stage as one
-partial row per partition.
+last in canonical order on a tie.  It is an aggregate (the greatest struct of the
+date and the row), combined on the map side before the shuffle, so even a key
+holding a large share of the rows (the sentinel pair) reaches the final stage as
+one partial row per partition.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ def merge_records(
             sentinel_key = sentinel_key | (F.col(k) == F.lit(SENTINEL))
         passed = df.where(sentinel_key)
         df = df.where(~sentinel_key)
-    survivor = F.max_by(F.struct(*columns), F.struct(recency_key(updated, recency), *order)).alias("__s")
+    ranked = F.struct(recency_key(updated, recency).alias("__recency"), *order, *[c for c in columns if c not in order])
+    survivor = F.max(ranked).alias("__s")
     aggregates = [survivor]
     if earliest_created:
         aggregates.append(F.min(created).alias("__created"))

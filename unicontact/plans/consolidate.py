@@ -97,7 +97,7 @@ def fill_contact_defaults(combined: DataFrame) -> DataFrame:
 
 
 def donors_for(filled: DataFrame, preset: Preset = COMPAT) -> DataFrame:
-    lead = [collation_key("name")] if preset.collated else []
+    lead = [collation_key("name").alias("__name_key")] if preset.collated else []
     return company_donors(filled, order=[*lead, *CONTACT_COLUMNS], sentinel_key_has_donor=preset.sentinel_company_has_donor)
 
 
