@@ -105,6 +105,17 @@ def test_removed_passages_equal_a_scan_in_order(documents, texts, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_passages_of_documents_wider_than_an_arrow_batch(spark, documents, texts):
+    wide = documents.withColumn("batch", F.expr("repeat('x', cast(doc_id * 37 % 900 as int))")).coalesce(1)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8000")
+    try:
+        found = {r["doc_id"]: len(words(r["text"])) for r in remove_repeats(wide).collect()}
+        assert found == {r["doc_id"]: r["n_words"] - r["n_removed"] for r in digest_without_repeats(documents).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", usual)
+
+
 def test_language_scores(documents, texts, empty):
     scores = {r["doc_id"]: r for r in score_texts(documents.withColumn("learned", F.col("doc_id") % 10 != 0), "learned").collect()}
     tokens = {k: [*words(t, lower=True), None] for k, t in texts.items()}

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from unicontact.llm.words import runs_of, steps, texts_of
+from unicontact.session import ensure_checkpointing
 
 #: Text in a batch; a longer document is a batch of its own.
 BATCH_BYTES = 12 << 20
@@ -55,7 +56,7 @@ def unpacked_keys(data: bytes) -> np.ndarray:
 
 
 def batches_of(arrived: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
-    """Batches by size.  Reading the same partition again gives the same batches."""
+    """Batches by size.  Where they end also depends on the columns read."""
     task, index = TaskContext.get(), 0
     for rows in arrived:
         for part in steps(texts_of(rows["text"]).offsets, BATCH_BYTES):
@@ -79,6 +80,23 @@ def stored_batches(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(stored, "batch long, rows binary")
 
 
+def kept_batches(documents: DataFrame) -> DataFrame:
+    """:func:`stored_batches` written once to the shared folder, for any number of passes.
+
+    They are dealt by number before, so that answers meet them without another shuffle.
+    """
+    spark = documents.sparkSession
+    ensure_checkpointing(spark)
+    batches = stored_batches(documents).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "batch")
+    # The result of an adaptive plan does not tell how it was dealt, and every pass would shuffle all texts again.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return batches.checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def restored(rows: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows).read_next_batch()
 
@@ -89,19 +107,19 @@ def owners(keys: np.ndarray, bits: int, parts: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
-def ask(documents: DataFrame, keys_of: Callable[[pa.RecordBatch], list[np.ndarray]], bits: list[int]) -> DataFrame:
-    """Total counts of all keys of each batch.
+def ask(batches: DataFrame, keys_of: Callable[[pa.RecordBatch], list[np.ndarray]], bits: list[int]) -> DataFrame:
+    """Total counts of all keys of each of the :func:`kept_batches`.
 
     ``keys_of`` gives arrays of flagged keys of a batch, one for each kind of key;
     ``bits`` says how wide each kind is.  Returns (batch, kind, part, totals,
     n_distinct, n_flagged); the last two, summed over rows, count the kind's
     distinct flagged keys and flagged occurrences.
     """
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(batches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def asked(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches_of(arrived):
-            for kind, flagged in enumerate(keys_of(batch.rows)):
+        for number, rows in ((n.as_py(), r.as_py()) for some in arrived for n, r in zip(some["batch"], some["rows"])):
+            for kind, flagged in enumerate(keys_of(restored(rows))):
                 flagged = np.sort(flagged)
                 starts = runs_of(flagged >> np.uint64(1))
                 keys = flagged[starts] >> np.uint64(1)
@@ -110,7 +128,7 @@ def ask(documents: DataFrame, keys_of: Callable[[pa.RecordBatch], list[np.ndarra
                 some = [(p, slice(bounds[p], bounds[p + 1])) for p in range(parts) if bounds[p] < bounds[p + 1]]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([batch.number] * len(some), pa.int64()),
+                        pa.array([number] * len(some), pa.int64()),
                         pa.array([kind] * len(some), pa.int32()),
                         pa.array([p for p, _ in some], pa.int32()),
                         pa.array([packed_keys(keys[own]) for _, own in some], pa.binary()),
@@ -137,7 +155,7 @@ def ask(documents: DataFrame, keys_of: Callable[[pa.RecordBatch], list[np.ndarra
             "n_distinct": first * int((sums > 0).sum()), "n_flagged": first * int(sums.sum()),
         })
 
-    rows = documents.mapInArrow(asked, "batch long, kind int, part int, keys binary, counts binary")
+    rows = batches.mapInArrow(asked, "batch long, kind int, part int, keys binary, counts binary")
     return rows.groupBy("kind", "part").applyInArrow(answered, "batch long, kind int, part int, totals binary, n_distinct long, n_flagged long")
 
 
@@ -148,8 +166,6 @@ def totals_at(flagged: np.ndarray, answers: pa.Table, kind: int) -> np.ndarray:
     keys = flagged >> np.uint64(1)
     order = np.argsort(keys)
     starts = runs_of(keys[order])
-    if len(starts) != len(totals):
-        raise RuntimeError("the documents changed between two reads; write them to a table first")
     found = np.empty(len(keys), np.int64)
     found[order] = np.repeat(totals, np.diff(np.append(starts, len(keys))))
     return found

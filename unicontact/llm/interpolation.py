@@ -24,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unicontact.llm.counted_keys import ask, packed, restored, stored_batches, totals_at, unpacked
+from unicontact.llm.counted_keys import ask, kept_batches, packed, restored, totals_at, unpacked
 from unicontact.llm.words import mix, runs_of, texts_of, words_of
-from unicontact.session import ensure_checkpointing
 
 _END = np.uint64(0xE703_7ED1_A0B4_28DB)
 #: Rounded estimates: quarters of a binary logarithm; the last stands for zero.
@@ -53,8 +52,6 @@ def _keys(rows: pa.RecordBatch) -> list[np.ndarray]:
 
 def _counted(key: tuple, batch: pa.Table, answers: pa.Table) -> pa.Table:
     """A batch's documents with the counts of all their tokens and pairs."""
-    if not len(batch):
-        raise RuntimeError("the documents changed between two reads; write them to a table first")
     rows = restored(batch["rows"][0].as_py())
     single, pair = (totals_at(keys, answers, kind) for kind, keys in enumerate(_keys(rows)))
     return pa.table({
@@ -111,13 +108,13 @@ def score_texts(documents: DataFrame, learned: str) -> DataFrame:
     0.1 added to each count.  Rows without a doc_id are left out.  Without training
     documents every word is unknown.
     """
-    ensure_checkpointing(documents.sparkSession)
     documents = documents.where("doc_id is not null").select("doc_id", "text", F.coalesce(F.col(learned), F.lit(False)).alias("learned"))
-    answers = ask(documents, _keys, [64, _PAIR_BITS]).checkpoint()
+    batches = kept_batches(documents)
+    answers = ask(batches, _keys, [64, _PAIR_BITS]).checkpoint()
     of_words = answers.where("kind = 0").agg(F.sum("n_distinct"), F.sum("n_flagged")).first()
     distinct_words, total = of_words[0] or 0, of_words[1] or 0
     counted = (
-        stored_batches(documents).groupBy("batch").cogroup(answers.groupBy("batch"))
+        batches.groupBy("batch").cogroup(answers.groupBy("batch"))
         .applyInArrow(_counted, "doc_ids binary, learned binary, lengths binary, single binary, pair binary").checkpoint()
     )
 

@@ -23,11 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unicontact.llm.counted_keys import ask, restored, stored_batches, totals_at
+from unicontact.llm.counted_keys import ask, kept_batches, restored, totals_at
 from unicontact.llm.tiles import forest, tiled
 from unicontact.llm.words import mix, runs_of, texts_of, windows_of, words_of
 from unicontact.operators.components import components_of_links
-from unicontact.session import ensure_checkpointing
 
 #: Bits of an n-gram's hash, its flag included.
 _BITS = 48
@@ -59,8 +58,6 @@ def shingle_sets(rows: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarra
 
 def _described(size: int, percent: int, key: tuple, batch: pa.Table, answers: pa.Table) -> pa.Table:
     """Size and hash of every document's set; once for each set that could be linked, its members and shared first n-grams."""
-    if not len(batch):
-        raise RuntimeError("the documents changed between two reads; write them to a table first")
     rows = restored(batch["rows"][0].as_py())
     flagged, counts = shingle_sets(rows, size)
     held = totals_at(flagged, answers, 0)
@@ -146,11 +143,10 @@ def group_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
     ``component_id`` is the least doc_id reachable over links, the document's own
     included.  Rows without a doc_id are left out.
     """
-    ensure_checkpointing(documents.sparkSession)
-    texts = documents.where("doc_id is not null").select("doc_id", "text")
-    held = ask(texts, lambda rows: [shingle_sets(rows, size)[0]], [_BITS])
+    batches = kept_batches(documents.where("doc_id is not null").select("doc_id", "text"))
+    held = ask(batches, lambda rows: [shingle_sets(rows, size)[0]], [_BITS])
     described = (
-        stored_batches(texts).groupBy("batch").cogroup(held.groupBy("batch"))
+        batches.groupBy("batch").cogroup(held.groupBy("batch"))
         .applyInArrow(lambda key, batch, answers: _described(size, percent, key, batch, answers), "doc_id long, n_shingles long, set_hash long, members binary, firsts array<long>").checkpoint()
     )
     firsts = described.where("firsts is not null").select(F.explode("firsts").alias("shingle"), "set_hash").distinct()

@@ -23,9 +23,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from unicontact.llm.counted_keys import ask, owners, packed, packed_keys, restored, stored_batches, totals_at, unpacked, unpacked_keys
+from unicontact.llm.counted_keys import ask, kept_batches, owners, packed, packed_keys, restored, totals_at, unpacked, unpacked_keys
 from unicontact.llm.words import Words, runs_of, texts_of, windows_of, words_of
-from unicontact.session import ensure_checkpointing
 
 WINDOW = 20
 #: Bits that tell blocks apart; more blocks only mean more windows to compare in full.
@@ -58,9 +57,7 @@ def _candidates(parts: int, window: int) -> Callable:
     """Full windows around the hits of a batch, packed for their owners."""
 
     def found(key: tuple, batch: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = restored(batch["rows"][0].as_py()) if len(batch) else None
-        if rows is None:
-            raise RuntimeError("the documents changed between two reads; write them to a table first")
+        rows = restored(batch["rows"][0].as_py())
         words = words_of(texts_of(rows["text"]))
         flagged, at = _probes(words, window // 2)
         hits = np.zeros(len(words.hashes) + window, np.int64)
@@ -126,25 +123,20 @@ def _removed(words: Words, answers: pa.Table, window: int) -> np.ndarray:
 
 def _without(documents: DataFrame, window: int, result: Callable, schema) -> DataFrame:
     """``result(rows, counts, removed)`` of every batch: words of each text, and which words go."""
-    spark = documents.sparkSession
-    ensure_checkpointing(spark)
-    documents = documents.where("doc_id is not null")
-    texts = documents.select("doc_id", "text")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hits = ask(texts, lambda rows: [_probes(words_of(texts_of(rows["text"])), window // 2)[0]], [_BLOCK_BITS])
-    windows = stored_batches(texts).groupBy("batch").cogroup(hits.groupBy("batch")).applyInArrow(
+    batches = kept_batches(documents.where("doc_id is not null"))
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hits = ask(batches, lambda rows: [_probes(words_of(texts_of(rows["text"])), window // 2)[0]], [_BLOCK_BITS])
+    windows = batches.groupBy("batch").cogroup(hits.groupBy("batch")).applyInArrow(
         _candidates(parts, window), "batch long, part int, keys binary, doc_ids binary, places binary, again binary"
     )
     repeated = windows.groupBy("part").applyInArrow(_repeated, "batch long, part int, keys binary, first binary").checkpoint()
 
     def finished(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(batch):
-            raise RuntimeError("the documents changed between two reads; write them to a table first")
         rows = restored(batch["rows"][0].as_py())
         words = words_of(texts_of(rows["text"]))
         return pa.Table.from_batches([result(rows, words.counts, _removed(words, answers, window))])
 
-    return stored_batches(documents).groupBy("batch").cogroup(repeated.groupBy("batch")).applyInArrow(finished, schema)
+    return batches.groupBy("batch").cogroup(repeated.groupBy("batch")).applyInArrow(finished, schema)
 
 
 def _by_text(rows: pa.RecordBatch, counts: np.ndarray, removed: np.ndarray) -> Iterator[tuple[str | None, np.ndarray]]:
