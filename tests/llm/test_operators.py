@@ -116,6 +116,22 @@ def test_passages_of_documents_wider_than_an_arrow_batch(spark, documents, texts
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", usual)
 
 
+def test_documents_without_an_id_stay(spark):
+    rng = random.Random(8)
+    own = [" ".join(f"w{rng.randint(0, 5000)}" for _ in range(40)) for _ in range(12)]
+    passage = " ".join(f"p{k}" for k in range(50))
+    rows = [(None, f"{text} {passage}") for text in own[:8]] + [(k, text) for k, text in enumerate(own[8:])] + [(None, None)]
+    frame = lambda some: spark.createDataFrame([(*row, None, "x") for row in some], DOCUMENT).repartition(5)
+    left = remove_repeats(frame(rows)).collect()
+    assert sum(r["doc_id"] is None for r in left) == 9
+    texts = [(r["text"] or "").strip() for r in left]
+    assert sorted(t.removesuffix(passage).strip() for t in texts) == sorted([*own, ""]) and sum(t.endswith(passage) for t in texts) == 1
+    left = remove_repeats(frame([*rows, (99, passage)])).collect()
+    assert [r["doc_id"] for r in left if passage in (r["text"] or "")] == [99]
+    assert collections.Counter(r["component_id"] for r in group_similar(frame([*rows, (None, own[8])])).collect()) == {None: 9, 0: 2, 1: 1, 2: 1, 3: 1}
+    assert score_texts(frame(rows).withColumn("learned", F.lit(True)), "learned").where("doc_id is null").count() == 9
+
+
 def test_language_scores(documents, texts, empty):
     scores = {r["doc_id"]: r for r in score_texts(documents.withColumn("learned", F.col("doc_id") % 10 != 0), "learned").collect()}
     tokens = {k: [*words(t, lower=True), None] for k, t in texts.items()}

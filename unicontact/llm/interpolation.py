@@ -55,7 +55,7 @@ def _counted(key: tuple, batch: pa.Table, answers: pa.Table) -> pa.Table:
     rows = restored(batch["rows"][0].as_py())
     single, pair = (totals_at(keys, answers, kind) for kind, keys in enumerate(_keys(rows)))
     return pa.table({
-        "doc_ids": [packed(np.asarray(rows["doc_id"]))], "learned": [packed(np.asarray(rows["learned"]))],
+        "doc_ids": pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())), "learned": [packed(np.asarray(rows["learned"]))],
         "lengths": [packed(_tokens(rows)[1])], "single": [packed(single.astype("<u4"))], "pair": [packed(pair.astype("<u4"))],
     })
 
@@ -70,10 +70,10 @@ def _estimates(single: np.ndarray, pair: np.ndarray, lengths: np.ndarray, total:
     return np.frexp(context.astype(float))[1], after, np.maximum(single - out, 0) / max(total - out, 1)
 
 
-def _arrays(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    kinds = {"doc_ids": "<i8", "learned": "?", "lengths": "<i8", "single": "<u4", "pair": "<u4"}
+def _arrays(batch: pa.RecordBatch) -> Iterator[tuple]:
+    kinds = {"learned": "?", "lengths": "<i8", "single": "<u4", "pair": "<u4"}
     for row in batch.to_pylist():
-        yield tuple(unpacked(row[name], kind) if kind != "<u4" else unpacked(row[name], kind).astype(np.int64) for name, kind in kinds.items())
+        yield row["doc_ids"], *(unpacked(row[name], kind) if kind != "<u4" else unpacked(row[name], kind).astype(np.int64) for name, kind in kinds.items())
 
 
 def _rounded(shares: np.ndarray) -> np.ndarray:
@@ -105,17 +105,16 @@ def score_texts(documents: DataFrame, learned: str) -> DataFrame:
 
     Returns (doc_id, n_tokens, n_known, train_tokens, base_score, score).  ``score`` is
     the log10 probability under the model; ``base_score`` that of single words with
-    0.1 added to each count.  Rows without a doc_id are left out.  Without training
-    documents every word is unknown.
+    0.1 added to each count.  Without training documents every word is unknown.
     """
-    documents = documents.where("doc_id is not null").select("doc_id", "text", F.coalesce(F.col(learned), F.lit(False)).alias("learned"))
+    documents = documents.select("doc_id", "text", F.coalesce(F.col(learned), F.lit(False)).alias("learned"))
     batches = kept_batches(documents)
     answers = ask(batches, _keys, [64, _PAIR_BITS]).checkpoint()
     of_words = answers.where("kind = 0").agg(F.sum("n_distinct"), F.sum("n_flagged")).first()
     distinct_words, total = of_words[0] or 0, of_words[1] or 0
     counted = (
         batches.groupBy("batch").cogroup(answers.groupBy("batch"))
-        .applyInArrow(_counted, "doc_ids binary, learned binary, lengths binary, single binary, pair binary").checkpoint()
+        .applyInArrow(_counted, "doc_ids array<long>, learned binary, lengths binary, single binary, pair binary").checkpoint()
     )
 
     def cells(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +138,7 @@ def score_texts(documents: DataFrame, learned: str) -> DataFrame:
                 sums = lambda values: pa.array(np.add.reduceat(values, starts))
                 base = np.log10((single + 0.1) / (total + 0.1 * (distinct_words + 1)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids), pa.array(lengths), sums((single > 0).astype(np.int64)), pa.array(np.full(len(lengths), total)), sums(base), sums(np.log10(chance))],
+                    [pa.array(doc_ids, pa.int64()), pa.array(lengths), sums((single > 0).astype(np.int64)), pa.array(np.full(len(lengths), total)), sums(base), sums(np.log10(chance))],
                     ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
 

@@ -141,9 +141,9 @@ def group_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
     """(doc_id, n_shingles, component_id) of every document.
 
     ``component_id`` is the least doc_id reachable over links, the document's own
-    included.  Rows without a doc_id are left out.
+    included, and null where no document of the group has a doc_id.
     """
-    batches = kept_batches(documents.where("doc_id is not null").select("doc_id", "text"))
+    batches = kept_batches(documents.select("doc_id", "text"))
     held = ask(batches, lambda rows: [shingle_sets(rows, size)[0]], [_BITS])
     described = (
         batches.groupBy("batch").cogroup(held.groupBy("batch"))

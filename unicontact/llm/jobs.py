@@ -84,10 +84,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log-probability of every document under a model of nine folds in ten."""
+    """Log-probability of every document under a model of nine folds in ten; documents without an id are held out."""
     documents = table(spark, data_dir, "documents").withColumn("learned", fold("doc_id", 10) != 0)
     scores = score_texts(documents, "learned")
-    return scores.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), *scores.columns[1:])
+    return scores.select("doc_id", F.coalesce(fold("doc_id", 10) == 0, F.lit(True)).alias("held_out"), *scores.columns[1:])
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

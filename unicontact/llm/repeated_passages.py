@@ -5,7 +5,7 @@ length from the other text's non-overlapping blocks.  So only those blocks are
 indexed, and every rolling window of a block's length probes the index.  Around the
 hits, all full windows are compared by their own hashes: neighbouring windows that
 repeat make up a maximal repeat.  A window is removed unless it is the first of its
-kind by (doc_id, place).
+kind by (doc_id, place); documents without a doc_id come after all others.
 
 Probes, blocks and windows travel as packed keys (:mod:`unicontact.llm.counted_keys`),
 one entry for a batch and distinct key, so a passage shared by very many documents
@@ -29,6 +29,8 @@ from unicontact.llm.words import Words, runs_of, texts_of, windows_of, words_of
 WINDOW = 20
 #: Bits that tell blocks apart; more blocks only mean more windows to compare in full.
 _BLOCK_BITS = 48
+#: Stands for a missing doc_id where documents are put in order.
+_LAST = np.iinfo(np.int64).max
 _SPACED_WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
@@ -70,15 +72,14 @@ def _candidates(parts: int, window: int) -> Callable:
         starts = runs_of(hashes[order])
         many = np.diff(np.append(starts, len(order)))
         keys, first = hashes[order[starts]], order[starts]
-        doc_ids = np.repeat(np.asarray(rows["doc_id"]), words.counts)[first]
-        place = _places(words)[first]
+        doc_ids = np.repeat(np.asarray(rows["doc_id"].fill_null(_LAST)), words.counts)[first]
         bounds = owners(keys, 64, parts)
         some = [(p, slice(bounds[p], bounds[p + 1])) for p in range(parts) if bounds[p] < bounds[p + 1]]
         binary = lambda values: pa.array([packed(values[own]) for _, own in some], pa.binary())
         return pa.table({
             "batch": pa.array([key[0].as_py()] * len(some), pa.int64()), "part": pa.array([p for p, _ in some], pa.int32()),
             "keys": pa.array([packed_keys(keys[own]) for _, own in some], pa.binary()),
-            "doc_ids": binary(doc_ids), "places": binary(place.astype("<u4")), "again": binary(many > 1),
+            "doc_ids": binary(doc_ids), "again": binary(many > 1),
         })
 
     return found
@@ -86,11 +87,13 @@ def _candidates(parts: int, window: int) -> Callable:
 
 def _repeated(table: pa.Table) -> pa.Table:
     """For each batch its windows that the corpus holds twice or more, and whether the first of all is its own."""
+    # Documents that share a doc_id, or have none, go by their batches: for all their windows in the same order.
+    table = table.sort_by("batch")
     keys = [unpacked_keys(x) for x in table["keys"].to_pylist()]
     lengths = np.cumsum([len(x) for x in keys])
     keys = np.concatenate(keys)
     joined = lambda name, kind: np.concatenate([unpacked(x, kind) for x in table[name].to_pylist()])
-    order = np.lexsort((joined("places", "<u4"), joined("doc_ids", "<i8"), keys))
+    order = np.lexsort((joined("doc_ids", "<i8"), keys))
     starts = runs_of(keys[order])
     many = np.diff(np.append(starts, len(keys)))
     first, shared = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
@@ -123,11 +126,11 @@ def _removed(words: Words, answers: pa.Table, window: int) -> np.ndarray:
 
 def _without(documents: DataFrame, window: int, result: Callable, schema) -> DataFrame:
     """``result(rows, counts, removed)`` of every batch: words of each text, and which words go."""
-    batches = kept_batches(documents.where("doc_id is not null"))
+    batches = kept_batches(documents)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hits = ask(batches, lambda rows: [_probes(words_of(texts_of(rows["text"])), window // 2)[0]], [_BLOCK_BITS])
     windows = batches.groupBy("batch").cogroup(hits.groupBy("batch")).applyInArrow(
-        _candidates(parts, window), "batch long, part int, keys binary, doc_ids binary, places binary, again binary"
+        _candidates(parts, window), "batch long, part int, keys binary, doc_ids binary, again binary"
     )
     repeated = windows.groupBy("part").applyInArrow(_repeated, "batch long, part int, keys binary, first binary").checkpoint()
 
@@ -150,8 +153,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     The first copy of each passage stays.  Texts without such words stay as they are;
     from others the words go with the white space behind them, which may leave an
-    empty text.  Null texts stay null.  Rows without a doc_id are left out; of rows
-    with one doc_id, either may count as the first.
+    empty text.  Null texts stay null.  Rows without a doc_id count as the last; of
+    rows with one doc_id, either may count as the first.
     """
 
     def cut(rows: pa.RecordBatch, counts: np.ndarray, removed: np.ndarray) -> pa.RecordBatch:
