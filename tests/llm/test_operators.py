@@ -86,6 +86,14 @@ def test_similar_groups_equal_all_pairs(documents, texts, empty):
     assert one_of_each_group(empty).columns == empty.columns and group_similar(empty).count() == 0
 
 
+def test_one_row_stays_of_repeated_rows_and_shared_ids(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [(1, "a few words of text"), (1, "a few words of text"), (2, text("a")), (2, text("a")), (3, text("a") + " end"), (3, text("b")), (4, ""), (4, ""), (None, text("b")), (None, text("c")), (None, text("c"))]
+    documents = spark.createDataFrame([(*row, None, "x") for row in rows], DOCUMENT).repartition(4)
+    left = collections.Counter((r["doc_id"], r["text"]) for r in one_of_each_group(documents).collect())
+    assert left == collections.Counter([(1, "a few words of text"), (2, text("a")), (3, text("b")), (4, ""), (None, text("c"))])
+
+
 def test_removed_passages_equal_a_scan_in_order(documents, texts, empty):
     seen, expected = set(), {}
     for k, text in texts.items():

@@ -78,6 +78,7 @@ def _described(size: int, percent: int, key: tuple, batch: pa.Table, answers: pa
         members.append(keys[bounds[k] : bounds[k + 1]].view(np.uint8).reshape(-1, 8)[:, :6].tobytes() if new else None)
         columns.append(firsts[k] if new else None)
     return pa.table({
+        "batch": pa.array([key[0].as_py()] * len(rows), pa.int64()), "place": pa.array(np.arange(len(rows)), pa.int32()),
         "doc_id": rows["doc_id"], "n_shingles": pa.array(counts), "set_hash": pa.array(hashes, mask=counts == 0),
         "members": pa.array(members, pa.binary()), "firsts": pa.array(columns, pa.list_(pa.int64())),
     })
@@ -137,17 +138,15 @@ def _linked(percent: int, key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "partner": partners})
 
 
-def group_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every document.
-
-    ``component_id`` is the least doc_id reachable over links, the document's own
-    included, and null where no document of the group has a doc_id.
-    """
-    batches = kept_batches(documents.select("doc_id", "text"))
+def _rooted(batches: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(batch, place, doc_id, n_shingles) of the documents with words, and ``root``, equal within a group; the same of those without words."""
     held = ask(batches, lambda rows: [shingle_sets(rows, size)[0]], [_BITS])
     described = (
         batches.groupBy("batch").cogroup(held.groupBy("batch"))
-        .applyInArrow(lambda key, batch, answers: _described(size, percent, key, batch, answers), "doc_id long, n_shingles long, set_hash long, members binary, firsts array<long>").checkpoint()
+        .applyInArrow(
+            lambda key, batch, answers: _described(size, percent, key, batch, answers),
+            "batch long, place int, doc_id long, n_shingles long, set_hash long, members binary, firsts array<long>",
+        ).checkpoint()
     )
     firsts = described.where("firsts is not null").select(F.explode("firsts").alias("shingle"), "set_hash").distinct()
     centres = firsts.groupBy("shingle").agg(F.min("set_hash").alias("centre"), F.max("set_hash").alias("other")).where("centre < other")
@@ -158,13 +157,42 @@ def group_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
     links = tiled(members, "cell", "set_hash", "weight").select("cell", "row_block", "column_block", "block", "set_hash", "members")
     found = links.groupBy("cell", "row_block", "column_block").applyInArrow(lambda key, table: _linked(percent, key, table), "node long, partner long")
     roots = components_of_links(found).toDF("set_hash", "root")
-    rooted = described.where("n_shingles > 0").select("doc_id", "n_shingles", "set_hash").join(roots, "set_hash", "left").select("doc_id", "n_shingles", F.coalesce("root", "set_hash").alias("root"))
+    own = ["batch", "place", "doc_id", "n_shingles"]
+    rooted = described.where("n_shingles > 0").select(*own, "set_hash").join(roots, "set_hash", "left").select(*own, F.coalesce("root", "set_hash").alias("root"))
+    return rooted, described.where("n_shingles = 0").select(own)
+
+
+def group_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every document.
+
+    ``component_id`` is the least doc_id reachable over links, the document's own
+    included, and null where no document of the group has a doc_id.
+    """
+    rooted, alone = _rooted(kept_batches(documents.select("doc_id", "text")), size, percent)
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    alone = described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    alone = alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return rooted.join(least, "root").select("doc_id", "n_shingles", "component_id").union(alone)
 
 
 def one_of_each_group(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, with all their columns, whose doc_id is the least of their group."""
-    groups = group_similar(documents, size, percent).checkpoint()
-    return documents.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    """The first document of each group by doc_id, with all its columns.
+
+    Rows are told apart by where they are stored, so repeated rows leave one and texts
+    that share a doc_id are judged one by one.  Documents without a doc_id come last.
+    Of texts without words, one stays for each doc_id, and all that have none.
+    """
+    batches = kept_batches(documents)
+    rooted, alone = _rooted(batches, size, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "batch", "place")).alias("first")
+    unnamed = F.when(F.col("doc_id").isNull(), F.struct("batch", "place"))
+    firsts = rooted.groupBy("root").agg(first).select("first.batch", "first.place")
+    firsts = firsts.union(alone.groupBy("doc_id", unnamed).agg(first).select("first.batch", "first.place"))
+
+    def chosen(batch: pa.Table, places: pa.Table) -> pa.Table:
+        rows = restored(batch["rows"][0].as_py())
+        stays = np.zeros(len(rows), bool)
+        if len(places):
+            stays[np.asarray(places["place"])] = True
+        return pa.Table.from_batches([rows.filter(pa.array(stays))])
+
+    return batches.groupBy("batch").cogroup(firsts.groupBy("batch")).applyInArrow(chosen, documents.schema)
