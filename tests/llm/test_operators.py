@@ -201,6 +201,11 @@ def test_rule_measures(documents, texts, empty):
     assert apply_quality_rules(empty).count() == 0
 
 
+def test_a_clean_book_is_kept(spark):
+    book = " ".join("the" if k % 10 == 0 else f"word{k}" for k in range(100_500))
+    assert apply_quality_rules(spark.createDataFrame([(1, book)], "doc_id long, text string")).first()["kept"]
+
+
 def test_automaton_follows_merges_in_order():
     merges = [("a", "a"), ("b", "a"), ("a", "b"), ("aa", "b"), ("ba", "ba")]
     labels = ["a", "b", *(a + b for a, b in merges)]

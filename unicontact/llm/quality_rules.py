@@ -27,7 +27,7 @@ STOP_WORDS = (
 
 #: Measure, least and most value of a text worth keeping.
 THRESHOLDS = [
-    ("n_words", 50, 100_000),
+    ("n_words", 50, float("inf")),
     ("mean_word_chars", 2.0, 12.0),
     ("symbols_per_word", 0.0, 0.2),
     ("stop_word_share", 0.02, 0.9),
