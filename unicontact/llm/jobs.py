@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unicontact.llm.bpe_automaton import digest_words
+from unicontact.llm.collocations import mine_collocations
+from unicontact.llm.exact_search import search_exactly
 from unicontact.llm.interpolation import score_texts
 from unicontact.llm.jaccard_join import group_similar
 from unicontact.llm.labelled import fold, labelled_sample
 from unicontact.llm.packing import pack_documents
+from unicontact.llm.periodic_runs import find_runs
 from unicontact.llm.quality_classifier import fit_quality, score_quality
 from unicontact.llm.quality_rules import apply_quality_rules
 from unicontact.llm.repeated_passages import digest_without_repeats
@@ -103,3 +106,27 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of 0.98 or more; the first of each is kept."""
     return group_vectors(table(spark, data_dir, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """The longest run of every document, and digests of all runs and of the text without them."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return find_runs(documents).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product, in steps of 1/64, for every twentieth vector."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    vectors = table(spark, data_dir, "embeddings").where(F.col("embedding").isNotNull() & finite)
+    vectors = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    return search_exactly(vectors.where("vec_id % 20 = 0"), vectors, 20)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of every language."""
+    return mine_collocations(table(spark, data_dir, "documents"), top=2000)
