@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,6 +95,10 @@ class Proposals(NamedTuple):
     def none() -> Proposals:
         return Proposals(*np.zeros((2, 1 << PROPOSAL_BITS - 3), np.uint8))
 
+    @staticmethod
+    def unpacked(bits: list[bytes]) -> Proposals:
+        return Proposals(*(unpacked(x, np.uint8) for x in bits))
+
     def hold(self, size: int, keys: np.ndarray) -> np.ndarray:
         at = keys >> np.uint64(64 - PROPOSAL_BITS)
         return (self[size - _WORD][at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -181,24 +186,24 @@ def _mined(batches: DataFrame, least: int, sample: float) -> DataFrame:
         found = phrases_of(*_read(_sampled(rows, sample)))
         return [found.languages[:0], found.words, found.pairs[found.pair_whole]]
 
-    def border(known: Proposals, counted: Proposals | None) -> Callable:
-        sent = context.broadcast((known, counted))
-
+    def border(sent: Broadcast) -> Callable:
         def keys(rows: pa.RecordBatch) -> list[np.ndarray]:
-            known, counted = sent.value
+            known, counted = sent.value[:2], sent.value[2:]
             found = phrases_of(*_read(rows))
-            pairs, triples = known.possible(found)
-            if counted is None:
+            pairs, triples = Proposals.unpacked(known).possible(found)
+            if not counted:
                 return [found.languages, found.words, found.pairs[pairs], found.triples[triples]]
-            old_pairs, old_triples = counted.possible(found)
+            old_pairs, old_triples = Proposals.unpacked(counted).possible(found)
             return [found.languages[:0], found.words[:0], found.pairs[pairs & ~old_pairs], found.triples[triples & ~old_triples]]
 
         return keys
 
     known, _ = _with(Proposals.none(), _frequent(batches, proposed, SAMPLE_COUNT))
-    counted, all_found, missing = None, None, True
+    counted, all_found, missing = (), None, True
     while missing:
-        found = _frequent(batches, border(known, counted), least)
+        sent = context.broadcast([packed(bits) for bits in (*known, *counted)])
+        found = _frequent(batches, border(sent), least)
+        sent.destroy()
         all_found = found if all_found is None else all_found.union(found)
         counted, (known, missing) = known, _with(known, found)
     return all_found
