@@ -1,13 +1,18 @@
 """Files and values that loads once misread, each with its expected rows."""
 
+import csv
 import os
 import time
 
+import pytest
+from pyspark.sql import functions as F
+
 from unicontact import COLLATED
 from unicontact.functions.normalize import parse_date, parse_int
 from unicontact.operators.components import components_of_links
 from unicontact.plans.consolidate import donors_for
-from unicontact.schemas import CONTACT_COLUMNS
+from unicontact.schemas import CONTACT_COLUMNS, FEED_COLUMNS
+from unicontact.sources import csv_sink
 from unicontact.sources.feeds import read_feed_csv
 from unicontact.streaming.sources import landing_stream
 
@@ -21,6 +26,33 @@ def test_files_with_other_column_orders_load_by_name(spark, scratch):
     assert sorted((r["name"], r["favorite_color"]) for r in rows) == [(f"{f}:name", f"{f}:favorite_color") for f in ("a.csv", "b.csv")]
 
 
+def test_files_load_whatever_their_names(spark, scratch):
+    names = FEED_COLUMNS["rapid"]
+    files = ["a b.csv", "c[1].csv", "d{2}.csv", "e%20f.csv", "g+h.csv", "i*j.csv", "k?.csv", "ü.csv"]
+    for file in files:
+        with open(os.path.join(scratch, file), "w") as out:
+            out.write("other," + ",".join(names) + "\n" + "".join(f'x,"{file},\n{k}"' + "," * (len(names) - 1) + "\n" for k in range(3)))
+    rows = read_feed_csv(spark, scratch, "rapid").collect()
+    assert sorted((r["name"], os.path.basename(r["source_file"])) for r in rows) == sorted((f"{file},\n{k}", file) for file in files for k in range(3))
+
+
+def test_a_file_without_a_declared_column_is_named(spark, scratch):
+    with open(os.path.join(scratch, "short.csv"), "w") as out:
+        out.write("name\nAnn\n")
+    with pytest.raises(Exception, match="short.csv lacks declared columns"):
+        read_feed_csv(spark, scratch, "crm").collect()
+
+
+def test_one_csv_file_is_written_in_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_sink, "BLOCK", 7)
+    rows = spark.range(100).select(F.col("id"), F.concat(F.lit("line\n"), "id").alias("text")).repartition(5)
+    csv_sink.write_csv(rows, scratch + "/out", order_by="id")
+    files = [f for f in os.listdir(scratch + "/out") if f.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(scratch, "out", files[0]), newline="") as written:
+        assert list(csv.reader(written)) == [["id", "text"], *([str(k), f"line\n{k}"] for k in range(100))]
+
+
 def test_a_file_that_lands_late_with_an_old_time_is_read(spark, scratch):
     landing, out, state = (os.path.join(scratch, d) for d in ("landing", "out", "state"))
     schema = spark.range(1).schema

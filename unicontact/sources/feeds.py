@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unicontact.schemas import FEED_COLUMNS, LANDING_EXTRAS
 
+#: Columns of a CSV feed file that are read at most.
+WIDEST = 64
+
 
 def _bind(df: DataFrame, feed: str) -> DataFrame:
     missing = [c for c in FEED_COLUMNS[feed] if c not in df.columns]
@@ -28,30 +33,42 @@ def read_landing_table(spark: SparkSession, path: str, feed: str) -> DataFrame:
 def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """CSV feed files with a header row, every column read as text.
 
-    Columns are found by each file's own header, so files may order them freely;
-    files with one header are read together.
-    Quoted fields may hold commas, doubled quotes and line breaks.  The file a
-    row came from becomes ``source_file`` when the files do not carry one.
+    Columns are found by each file's own header, so files may order them freely and
+    hold others (``WIDEST`` in all).  Quoted fields may hold commas, doubled quotes and
+    line breaks.  The file a row came from becomes ``source_file`` when the files do not
+    carry one; a ``received_at`` that is missing or no timestamp is null.
+
+    Every file is read once: a file is never split, so its header comes first in the task
+    that reads it, and the rows behind it are bound as they pass.
     """
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path).select("_metadata.file_path", "value", place.alias("place"))
-    first_lines = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
-    alike = first_lines.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
-    return reduce(DataFrame.unionByName, [_read_alike(spark, row["files"], feed) for row in alike] or [_read_alike(spark, path, feed)])
-
-
-def _read_alike(spark: SparkSession, files: str | list[str], feed: str) -> DataFrame:
-    """CSV files that share one header."""
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
+    declared, extras = FEED_COLUMNS[feed], LANDING_EXTRAS[feed]
+    rows = (
+        spark.read.schema(", ".join(f"_c{k} string" for k in range(WIDEST)))
+        .option("header", False)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(files)
+        .csv(path)
+        .select("*", F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"))
     )
-    if "source_file" not in df.columns:
-        df = df.withColumn("source_file", F.col("_metadata.file_path"))
-    return _bind(df, feed)
+
+    def bound(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, header = None, []
+        for batch in arrived:
+            ends = pa.compute.run_end_encode(batch["file"])
+            start = 0
+            for end, name in zip(ends.run_ends.to_pylist(), ends.values.to_pylist()):
+                if name != file:
+                    file, header = name, [batch.column(k)[start].as_py() for k in range(WIDEST)]
+                    if missing := [c for c in declared if c not in header]:
+                        raise ValueError(f"{feed} feed file {file} lacks declared columns {missing}")
+                    start += 1
+                part = batch.slice(start, end - start)
+                column = lambda c: part.column(header.index(c)) if c in header else part["file"] if c == "source_file" else pa.nulls(len(part), pa.string())
+                yield pa.RecordBatch.from_arrays([column(c) for c in (*declared, *extras)], [*declared, *extras])
+                start = end
+
+    found = rows.mapInArrow(bound, ", ".join(f"{c} string" for c in (*declared, *extras)))
+    return found.withColumn("received_at", F.col("received_at").try_cast("timestamp_ntz")) if "received_at" in extras else found
