@@ -83,12 +83,12 @@ def link_all_feeds(acme: DataFrame, rapid_crm: DataFrame, preset: Preset = COMPA
     return linked.select(*ALL_FEEDS_COLUMNS)
 
 
-def combined_contacts(linked: DataFrame) -> DataFrame:
-    """The 15 published columns; the six per-feed dates fold into the earliest
-    creation and the latest update, nulls skipped."""
+def combined_contacts(linked: DataFrame, keep=()) -> DataFrame:
+    """The 15 published columns and any ``keep`` columns; the six per-feed dates fold
+    into the earliest creation and the latest update, nulls skipped."""
     created = F.least("rc", "ac", "cc").alias("created_at")
     updated = F.greatest("ru", "au", "cu").alias("updated_at")
-    return linked.select(*[c for c in CONTACT_COLUMNS if c not in ("created_at", "updated_at")], created, updated)
+    return linked.select(*[c for c in CONTACT_COLUMNS if c not in ("created_at", "updated_at")], created, updated, *keep)
 
 
 def fill_contact_defaults(combined: DataFrame) -> DataFrame:
