@@ -50,13 +50,23 @@ def _keys(rows: pa.RecordBatch) -> list[np.ndarray]:
     return [(keys & ~np.uint64(1)) | learned for keys in (tokens, pairs)]
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """Counts in 32 bits each where all allow it."""
+    kind = "<u4" if counts.max(initial=0) < 1 << 32 else "<u8"
+    return kind[2].encode() + packed(counts.astype(kind))
+
+
+def unpacked_counts(data: bytes) -> np.ndarray:
+    return unpacked(data[1:], f"<u{data[:1].decode()}").astype(np.int64)
+
+
 def _counted(key: tuple, batch: pa.Table, answers: pa.Table) -> pa.Table:
     """A batch's documents with the counts of all their tokens and pairs."""
     rows = restored(batch["rows"][0].as_py())
     single, pair = (totals_at(keys, answers, kind) for kind, keys in enumerate(_keys(rows)))
     return pa.table({
         "doc_ids": pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())), "learned": [packed(np.asarray(rows["learned"]))],
-        "lengths": [packed(_tokens(rows)[1])], "single": [packed(single.astype("<u4"))], "pair": [packed(pair.astype("<u4"))],
+        "lengths": [packed(_tokens(rows)[1])], "single": [packed_counts(single)], "pair": [packed_counts(pair)],
     })
 
 
@@ -71,9 +81,8 @@ def _estimates(single: np.ndarray, pair: np.ndarray, lengths: np.ndarray, total:
 
 
 def _arrays(batch: pa.RecordBatch) -> Iterator[tuple]:
-    kinds = {"learned": "?", "lengths": "<i8", "single": "<u4", "pair": "<u4"}
     for row in batch.to_pylist():
-        yield row["doc_ids"], *(unpacked(row[name], kind) if kind != "<u4" else unpacked(row[name], kind).astype(np.int64) for name, kind in kinds.items())
+        yield row["doc_ids"], unpacked(row["learned"], "?"), unpacked(row["lengths"], "<i8"), unpacked_counts(row["single"]), unpacked_counts(row["pair"])
 
 
 def _rounded(shares: np.ndarray) -> np.ndarray:
