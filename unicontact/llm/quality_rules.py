@@ -17,12 +17,22 @@ from pyspark.sql import functions as F
 #: What separates words, as a character class of regular expressions.
 _SPACE = r"[\x20\x09-\x0D]"
 
-#: Frequent words of English, French, German and Spanish.
+#: Frequent words of English, French, German, Spanish, Italian, Portuguese, Dutch, Polish,
+#: Czech, Swedish, Turkish, Russian and Ukrainian.
 STOP_WORDS = (
     "the of and to in is that it for be with "
     "le la les et un une des du que qui "
     "der die das und ist ein eine den auf für "
-    "el los las y en es por con una de"
+    "el los las y en es por con una de "
+    "il di che non per sono della "
+    "o do da em um uma para não "
+    "het een van dat niet op zijn "
+    "i w na się z nie jest że to "
+    "je se ve že "
+    "och att det som en på är "
+    "ve bir bu için "
+    "и в не на что с по это как "
+    "і у що та до"
 ).split()
 
 #: Measure, least and most value of a text worth keeping.
@@ -65,8 +75,9 @@ def measured(documents: DataFrame) -> DataFrame:
     split = documents.select("doc_id", text.alias("text"), F.array_remove(F.split(text, _SPACE + "+"), "").alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     only = lambda kept: F.char_length(F.regexp_replace("text", kept, ""))
-    return split.select(
-        "doc_id",
+    # As a generated row, so that a later filter cannot pull the parts of the measures into
+    # itself: Spark would split the text again for every word.
+    counts = F.struct(
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         only(r"[^#*$%&|<>]+").cast("long").alias("n_symbols"),
@@ -74,8 +85,9 @@ def measured(documents: DataFrame) -> DataFrame:
         F.size(F.array_distinct(lines)).cast("long").alias("n_distinct_lines"),
         _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         only(r"[^A-Z]+").cast("long").alias("n_capitals"),
-        F.regexp_count("text", F.lit(rf"(?<![^\x20\x09-\x0D])(?i:{'|'.join(STOP_WORDS)})(?![^\x20\x09-\x0D,.!|])")).cast("long").alias("n_stop_words"),
+        F.regexp_count("text", F.lit(rf"(?<![^\x20\x09-\x0D])(?iu:{'|'.join(dict.fromkeys(STOP_WORDS))})(?![^\x20\x09-\x0D,.!|])")).cast("long").alias("n_stop_words"),
     )
+    return split.select("doc_id", F.inline(F.array(counts)))
 
 
 def quality_measures(documents: DataFrame) -> DataFrame:
