@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -12,13 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from unicontact.llm.bpe_automaton import TokenAutomaton, encode_words
-from unicontact.llm.interpolation import score_texts
+from unicontact.llm.interpolation import packed_counts, score_texts, unpacked_counts
 from unicontact.llm.jaccard_join import group_similar, one_of_each_group
 from unicontact.llm.packing import pack, pack_documents
 from unicontact.llm.quality_classifier import fit_quality, score_quality, without_poor
 from unicontact.llm.quality_rules import apply_quality_rules
 from unicontact.llm.repeated_passages import digest_without_repeats, remove_repeats
 from unicontact.llm.sharding import first_map, rebalanced, shard_documents
+from unicontact.llm.tiles import tiled
 from unicontact.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 from unicontact.llm.vector_groups import group_vectors
 
@@ -206,6 +208,49 @@ def test_a_clean_book_is_kept(spark):
     assert apply_quality_rules(spark.createDataFrame([(1, book)], "doc_id long, text string")).first()["kept"]
 
 
+def test_filtering_by_the_verdict_costs_no_more(spark):
+    text = " ".join("the" if k % 10 == 0 else f"word{k}" for k in range(20_000))
+    measured = apply_quality_rules(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+
+    def seconds(rows):
+        start = time.monotonic()
+        assert len(rows.collect()) == 1
+        return time.monotonic() - start
+
+    seconds(measured)
+    assert seconds(measured.where("kept")) < 5 * seconds(measured) + 3
+
+
+def test_clean_texts_of_other_languages_are_kept(spark):
+    # Made up for the test: everyday sentences.
+    texts = [
+        "W sobotę rano poszliśmy na targ, bo nie było już chleba, a mama powiedziała, że kupi też ser i jabłka z sadu sąsiada. "
+        "Potem usiedliśmy w kuchni i rozmawialiśmy o tym, co się zmieni na wsi, kiedy nowa droga do miasta będzie gotowa. "
+        "Dziadek uważa, że to dobry pomysł, ale babcia woli ciszę i nie jest pewna, czy ktoś o nią zadba.",
+        "В субботу утром мы пошли на рынок, потому что дома не было хлеба, и мама сказала, что купит ещё сыр и яблоки из соседнего сада. "
+        "Потом мы сидели на кухне и говорили о том, как изменится жизнь в деревне, когда построят новую дорогу в город. "
+        "Дедушка считает, что это хорошая мысль, но бабушка любит тишину и не уверена, что о ней кто-то подумает всерьёз.",
+    ]
+    rows = apply_quality_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r["kept"] for r in rows), rows
+
+
+def test_counts_beyond_32_bits_survive():
+    for counts in ([0, 5_000_000_000, 3], [7], []):
+        assert unpacked_counts(packed_counts(np.array(counts, np.int64))).tolist() == counts
+
+
+def test_tiles_of_one_large_group_go_to_many_tasks(spark):
+    members = spark.range(900).select(F.lit(7).alias("group"), "id")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = tiled(members, "group", "id", block=100).select("row_block", "column_block", F.spark_partition_id().alias("task")).distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert len(rows) == 45 and len({r["task"] for r in rows}) > 4
+
+
 def test_automaton_follows_merges_in_order():
     merges = [("a", "a"), ("b", "a"), ("a", "b"), ("aa", "b"), ("ba", "ba")]
     labels = ["a", "b", *(a + b for a, b in merges)]

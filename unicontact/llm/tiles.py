@@ -18,8 +18,8 @@ BLOCK = 1500
 def tiled(members: DataFrame, group: str, key: str, weight: str | None = None, block: int = BLOCK) -> DataFrame:
     """``members`` with the tile (``row_block``, ``column_block``) and their own ``block``.
 
-    Group by ``group`` and the two tile columns to compare.  ``weight`` counts a
-    member as several where it takes more memory.
+    Group by ``group`` and the two tile columns to compare; the tiles of one group are
+    dealt over all tasks.  ``weight`` counts a member as several where it takes more memory.
     """
     sizes = members.groupBy(group).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("__size"))
     large = sizes.where(F.col("__size") > block).select(group, F.ceil(F.col("__size") / block).cast("int").alias("__blocks"))
@@ -28,7 +28,7 @@ def tiled(members: DataFrame, group: str, key: str, weight: str | None = None, b
     return (
         own.withColumn("__other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("row_block", F.least("block", "__other")).withColumn("column_block", F.greatest("block", "__other"))
-        .drop("__other", "__blocks")
+        .drop("__other", "__blocks").repartition(group, "row_block", "column_block")
     )
 
 
