@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +29,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
         .limit(rows)
     )
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def in_pieces(rows: pa.RecordBatch, most: int = 500) -> Iterator[pa.RecordBatch]:
+    """A few rows at a time, so that what Spark holds outside its heap for one message stays small."""
+    return (rows.slice(start, most) for start in range(0, len(rows), most))

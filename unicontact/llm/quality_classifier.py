@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from unicontact.llm.labelled import in_pieces
 from unicontact.llm.words import SPACES, Texts, runs_of, spelled, steps, texts_of
 
 #: Lengths in bytes of the parts of words that have vectors.
@@ -65,7 +66,7 @@ def _sampled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 own = slice(bounds[k], bounds[k + 1])
                 found[part.start + k] = (keys[own] & ((1 << BUCKET_BITS) - 1)).astype(np.uint32).tobytes()
                 shares[part.start + k] = (many[own] / max(1, many[own].sum())).astype(np.float32).tobytes()
-        yield pa.RecordBatch.from_arrays([batch["label"], pa.array(found, pa.binary()), pa.array(shares, pa.binary())], ["label", "buckets", "shares"])
+        yield from in_pieces(pa.RecordBatch.from_arrays([batch["label"], pa.array(found, pa.binary()), pa.array(shares, pa.binary())], ["label", "buckets", "shares"]))
 
 
 def fit_quality(sample: DataFrame, size: int = 8, epochs: int = 12, rate: float = 2.0) -> QualityModel:

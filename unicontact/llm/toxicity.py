@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from unicontact.llm.labelled import in_pieces
 from unicontact.llm.words import MARKS, Texts, distinct, spelled, steps, texts_of
 
 #: Letters of a longer word that make a term of their own.
@@ -52,7 +53,7 @@ def _sampled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             bounds = np.searchsorted(place[order], np.arange(part.start, part.stop + 1))
             for k in range(part.stop - part.start):
                 rows[part.start + k] = distinct(terms[order[bounds[k] : bounds[k + 1]]]).tobytes()
-        yield pa.RecordBatch.from_arrays([batch["label"], pa.array(rows, pa.binary())], ["label", "terms"])
+        yield from in_pieces(pa.RecordBatch.from_arrays([batch["label"], pa.array(rows, pa.binary())], ["label", "terms"]))
 
 
 def _outputs(model: ToxicityModel, terms: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
