@@ -5,7 +5,7 @@ piece; no other document is cut.  The pieces are dealt into blocks of bounded si
 a hash of their document, and each block is packed by itself: a best-fit start, then
 a local search that moves documents between underfull sequences, or exchanges one
 for one or one for two, whenever that makes the fuller one fuller (and so raises the
-sum of squared fills), until sequences run empty.  A block wastes less than one
+sum of squared fills), until sequences run empty and no such move is left.  A block wastes less than one
 sequence more than a packing of everything at once would.
 """
 
@@ -25,8 +25,6 @@ from unicontact.llm.byte_tokens import encoder_of
 
 #: Documents packed together in one task.
 BLOCK = 20_000
-#: Sequences tried in a row without one running empty before the search ends.
-PATIENCE = 100
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -58,6 +56,9 @@ class _Search:
         self.capacity = capacity
         #: By the length handed over (0: nothing): the sequences, widest gap first.
         self.offers: list[list[tuple]] = [[] for _ in range(capacity + 1)]
+        #: By the length handed over: no offer has a wider gap than this.
+        self.widest = np.zeros(capacity + 1, np.int64)
+        self._needed = np.arange(capacity, 0, -1)
         for b in range(len(bins)):
             self._offer(b)
 
@@ -65,17 +66,27 @@ class _Search:
         gap, items, change = self.gaps[b], self.bins[b], self.changes[b]
         if gap <= 0 or not items:
             return
-        heapq.heappush(self.offers[0], (-gap, b, change, ()))
-        if len(items) > 24:
-            items = sorted(items, key=self.lengths.__getitem__)[-24:]
-        for k, i in enumerate(items):
-            heapq.heappush(self.offers[self.lengths[i]], (-gap, b, change, (i,)))
-            for j in items[k + 1 :]:
-                heapq.heappush(self.offers[self.lengths[i] + self.lengths[j]], (-gap, b, change, (i, j)))
+        # Items of one length are alike, so two of each are enough to offer.
+        alike: dict[int, list[int]] = defaultdict(list)
+        for i in items:
+            alike[self.lengths[i]].append(i)
+        handed = {0: ()}
+        for length, own in alike.items():
+            handed.setdefault(length, (own[0],))
+        lengths = list(alike)
+        for k, length in enumerate(lengths):
+            if len(alike[length]) > 1:
+                handed.setdefault(2 * length, tuple(alike[length][:2]))
+            for other in lengths[k + 1 :]:
+                handed.setdefault(length + other, (alike[length][0], alike[other][0]))
+        for length, some in handed.items():
+            heapq.heappush(self.offers[length], (-gap, b, change, some))
+            if gap > self.widest[length]:
+                self.widest[length] = gap
 
     def _taker(self, length: int, source: int) -> tuple | None:
         """Who takes an item of this length and hands over least for it."""
-        for handed in range(length):
+        for handed in np.flatnonzero(self.widest[:length] >= self._needed[self.capacity - length :]).tolist():
             offers, aside = self.offers[handed], []
             while offers:
                 gap, b, change, items = offers[0]
@@ -87,7 +98,8 @@ class _Search:
             best = offers[0] if offers else None
             for offer in aside:
                 heapq.heappush(offers, offer)
-            if best and -best[0] >= length - handed and self.gaps[best[1]] < self.gaps[source] + handed:
+            self.widest[handed] = -offers[0][0] if offers else 0
+            if best and -best[0] >= length - handed and self.gaps[best[1]] < self.gaps[source] + length - handed:
                 return best
         return None
 
@@ -118,14 +130,12 @@ def pack(lengths: list[int], capacity: int) -> list[list[int]]:
     least = -(-sum(lengths) // capacity)
     if len(bins) > least:
         search = _Search(bins, lengths, capacity)
-        failed, many = 0, len(bins)
-        for source in sorted(range(len(bins)), key=search.gaps.__getitem__, reverse=True):
-            if failed > PATIENCE or many <= least:
-                break
-            if search.empty(source):
-                failed, many = 0, many - 1
-            else:
-                failed += 1
+        many, before = len(bins), None
+        while many > least and before != sum(search.changes):
+            before = sum(search.changes)
+            for source in sorted(range(len(bins)), key=search.gaps.__getitem__, reverse=True):
+                if many > least and search.bins[source] and search.gaps[source]:
+                    many -= search.empty(source)
         bins = [items for items in search.bins if items]
     return bins
 
