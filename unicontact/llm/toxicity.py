@@ -5,10 +5,11 @@ is the weight of their meeting in one text, so that an insult next to a group's
 name can weigh more than both alone.  Terms are lower-cased words without
 punctuation and the first letters of longer words, each counted once a text.
 
-Fitting runs on a bounded sample of labelled texts; only terms whose presence
-depends clearly on the label get weights, so that a long text does not gather a
-score from its many ordinary words.  Scoring is one pass over whole texts without
-a shuffle.  A null or empty text has no terms and gets the model's base score.
+Fitting runs on a bounded sample of labelled texts.  Terms get weights if their presence
+depends clearly on the label, alone or by meeting another term, so that a long text does
+not gather a score from its many ordinary words.  Scoring is one pass over whole texts without
+a shuffle.  A null or empty text has no terms and gets the model's base score; repeated
+rows are scored each for itself.
 """
 
 from __future__ import annotations
@@ -63,11 +64,12 @@ def _outputs(model: ToxicityModel, terms: np.ndarray, rows: np.ndarray, n: int)
     return model.base + np.bincount(rows, model.weights[terms], n) + 0.5 * ((sums**2).sum(1) - own), sums
 
 
-def _telling_terms(texts: list[np.ndarray], labels: np.ndarray, least_chi2: float) -> np.ndarray:
-    """Terms in five texts or more whose presence depends on the label, clearest first."""
+def _telling_terms(texts: list[np.ndarray], labels: np.ndarray, least_chi2: float, most_common: int) -> tuple[np.ndarray, np.ndarray]:
+    """Terms in five texts or more whose presence depends on the label, clearest first,
+    and the ``most_common`` terms of all, in ascending order."""
     n, toxic = len(labels), labels.sum()
     if not 0 < toxic < n:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     # A term's lowest bit makes room for the label, so that one array is sorted in place.
     marked = np.empty(sum(map(len, texts)), np.uint64)
     end = 0
@@ -82,14 +84,56 @@ def _telling_terms(texts: list[np.ndarray], labels: np.ndarray, least_chi2: floa
     expected = held * toxic / n
     chi2 = (both - expected) ** 2 / np.maximum(expected * (1 - toxic / n) * (1 - held / n), 1e-9)
     chosen = np.flatnonzero(chi2 >= least_chi2)
-    return marked[starts[chosen[np.argsort(-chi2[chosen], kind="stable")]]] & ~np.uint64(1)
+    common = np.sort(np.argsort(-np.minimum(held, n - held), kind="stable")[:most_common])
+    return tuple(marked[starts[some]] & ~np.uint64(1) for some in (chosen[np.argsort(-chi2[chosen], kind="stable")], common))
+
+
+def _terms_that_tell_together(texts: list[np.ndarray], labels: np.ndarray, common: np.ndarray, least_texts: int, least_chi2: float, least_change: float = 0.5) -> np.ndarray:
+    """Those of the ``common`` terms that change the share of label 1 by meeting another one.
+
+    The change is what the meeting adds to the effects of both terms by themselves.  It has
+    to be clear and large, and both, either and neither of the terms have to stand in
+    ``least_texts`` texts each.
+    """
+    n, m = len(texts), len(common)
+    if not m:
+        return common
+    together, toxic = np.zeros((m, m), np.float32), np.zeros((m, m), np.float32)
+    for start in range(0, n, 1024):
+        some = texts[start : start + 1024]
+        held = np.zeros((len(some), m), np.float32)
+        for row, terms in zip(held, some):
+            at = np.minimum(np.searchsorted(common, terms), m - 1)
+            row[at[common[at] == terms]] = 1
+        together += held.T @ held
+        held = held[labels[start : start + 1024] == 1]
+        toxic += held.T @ held
+    share = labels.mean()
+    many, bad = together.diagonal().copy(), toxic.diagonal().copy()
+    telling = np.zeros(m, bool)
+    for start in range(0, m, 256):
+        part = slice(start, start + 256)
+        both, both_bad = together[part], toxic[part]
+        one, one_bad = many[part, None] - both, bad[part, None] - both_bad
+        other, other_bad = many - both, bad - both_bad
+        neither, neither_bad = n - other - many[part, None], labels.sum() - other_bad - bad[part, None]
+        enough = np.minimum(np.minimum(both, one), np.minimum(other, neither)) >= least_texts
+        both, one, other, neither = (np.maximum(x, 1) for x in (both, one, other, neither))
+        change = both_bad / both - one_bad / one - other_bad / other + neither_bad / neither
+        chi2 = change**2 / (share * (1 - share) * (1 / both + 1 / one + 1 / other + 1 / neither))
+        telling[part] = (enough & (np.abs(change) >= least_change) & (chi2 >= least_chi2)).any(1)
+    return common[telling]
 
 
 def fit_toxicity(
-    sample: DataFrame, factors: int = 4, most_terms: int = 4096, least_chi2: float = 25.0, epochs: int = 60, rate: float = 0.2, decay: float = 1e-6
+    sample: DataFrame, factors: int = 4, most_terms: int = 4096, least_chi2: float = 25.0, epochs: int = 60, rate: float = 0.2, decay: float = 1e-6,
+    most_paired: int = 2048, least_pair_texts: int = 20, least_pair_chi2: float = 50.0,
 ) -> ToxicityModel:
     """Fit on (text, label) rows, label 0 or 1; the caller bounds the number of rows.
 
+    ``most_terms`` terms that tell by themselves get weights at most.  Pairs are looked for
+    among the ``most_paired`` terms that divide the texts most evenly.
+
     Without rows, or with one label only, the model has no terms and scores every
     text with the share of label 1 (one half without rows).
     """
@@ -98,10 +142,10 @@ def fit_toxicity(
     n, toxic = len(labels), labels.sum()
     base = float(np.log((toxic + 0.5) / (n - toxic + 0.5)))
     texts = [np.frombuffer(x.as_buffer() or b"", np.uint64) for x in table["terms"]]
-    terms = _telling_terms(texts, labels, least_chi2)[:most_terms]
+    terms, common = _telling_terms(texts, labels, least_chi2, most_paired)
+    terms = distinct(np.concatenate([terms[:most_terms], _terms_that_tell_together(texts, labels, common, least_pair_texts, least_pair_chi2)]))
     if not 0 < toxic < n or not len(terms):
         return ToxicityModel(np.zeros(0, np.uint64), base, np.zeros(0), np.zeros((0, factors)))
-    terms = np.sort(terms)
     found = [np.flatnonzero(np.isin(terms, x, kind="sort")) for x in texts]
     at, bounds = np.concatenate(found), np.append(0, np.cumsum([len(x) for x in found]))
     del table, texts, found
@@ -160,6 +204,6 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(toxicity_of(batch["text"], model) < threshold))
+            yield from in_pieces(batch.filter(pa.array(toxicity_of(batch["text"], model) < threshold)))
 
     return documents.mapInArrow(kept, documents.schema)
