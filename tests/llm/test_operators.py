@@ -19,7 +19,7 @@ from unicontact.llm.packing import pack, pack_documents
 from unicontact.llm.quality_classifier import fit_quality, score_quality, without_poor
 from unicontact.llm.quality_rules import apply_quality_rules
 from unicontact.llm.repeated_passages import digest_without_repeats, remove_repeats
-from unicontact.llm.sharding import first_map, rebalanced, shard_documents
+from unicontact.llm.sharding import first_map, newest_version, rebalanced, shard_documents
 from unicontact.llm.tiles import tiled
 from unicontact.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 from unicontact.llm.vector_groups import group_vectors
@@ -314,3 +314,46 @@ def test_classifiers_on_held_out_texts(spark, documents, empty, fit, score, filt
     assert kept.schema == documents.schema and kept.count() == sum((r["score"] < 0.5) == marks or r["score"] == 0.5 and not marks for r in scores)
     assert score(empty, fit(labelled.where("doc_id < 0"))).count() == 0
     assert all(r["score"] > 0.5 for r in score(documents, fit(labelled.where("label = 1"))).collect())
+
+
+def test_terms_that_tell_only_together(spark):
+    rng = random.Random(8)
+    # Made up for the test: a text is marked if it holds exactly one of two words.
+    rows = []
+    for k in range(1200):
+        held = [w for w in ("zork", "blarg") if rng.random() < 0.5]
+        text = [f"w{rng.randint(0, 300)}" for _ in range(25)] + held
+        rows.append((k, " ".join(rng.sample(text, len(text))), int(len(held) == 1)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    held_out = score_toxicity(labelled.where("doc_id >= 800"), fit_toxicity(labelled.where("doc_id < 800"))).collect()
+    assert sum((r["score"] > 0.5) == rows[r["doc_id"]][2] for r in held_out) > 0.95 * len(held_out)
+
+
+def test_stored_shard_map_is_edited_by_later_runs(spark, scratch):
+    folder = f"{scratch}/maps"
+    documents = spark.range(20_000).selectExpr("id as doc_id", "repeat('x', cast(id % 97 as int)) as text")
+
+    def held(shards):
+        return {r["doc_id"]: r["shard"] for r in shard_documents(documents, folder, shards).select("doc_id", "shard").collect()}
+
+    def moved(a, b):
+        return sum(a[k] != b[k] for k in a) / len(a)
+
+    first = held(9)
+    version = newest_version(spark, folder)
+    assert held(9) == first and newest_version(spark, folder) == version
+    grown = held(10)
+    assert newest_version(spark, folder) == version + 1 and moved(first, grown) < 0.15
+    sizes = collections.Counter()
+    for k, shard in grown.items():
+        sizes[shard] += k % 97 + 8
+    assert len(sizes) == 10 and max(sizes.values()) - min(sizes.values()) < 0.002 * sum(sizes.values()) / 10
+    shrunk = held(9)
+    assert set(shrunk.values()) == set(range(9)) and moved(grown, shrunk) < 0.15
+
+
+def test_packing_of_texts_with_many_short_pieces():
+    # Every sequence holds dozens of pieces; the last gaps are filled by exchanging short ones.
+    rng = random.Random(4)
+    lengths = [rng.randint(2, 60) for _ in range(6000)]
+    assert len(pack(lengths, 1024)) == -(-sum(lengths) // 1024)

@@ -7,7 +7,8 @@ sample of labelled texts.  As the output is linear in the average, scoring needs
 one number for each hash bucket and one pass over whole texts without a shuffle.
 
 A null text, or one without words, has no features and gets the score of the
-output's bias, which starts at the share of label 1.
+output's bias, which starts at the share of label 1.  Repeated rows are scored each for
+itself.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from unicontact.llm.words import SPACES, Texts, runs_of, spelled, steps, texts_o
 #: Lengths in bytes of the parts of words that have vectors.
 PARTS = (3, 4)
 BUCKET_BITS = 17
+#: Bytes of text whose features are held at once; every byte has several.
+FEATURE_BYTES = 1 << 18
 #: The bucket of a pair of equal words, whichever word it is.
 _AGAIN = np.uint64(0)
 
@@ -39,7 +42,7 @@ class QualityModel(NamedTuple):
 def _features(texts: Texts) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """For pieces of the texts: buckets of all features and the text each stands in."""
     shift = np.uint64(64 - BUCKET_BITS)
-    for part in steps(texts.offsets):
+    for part in steps(texts.offsets, FEATURE_BYTES):
         words = spelled(texts, part, SPACES, lower=False)
         places = np.repeat(np.arange(part.start, part.stop), words.counts)
         hashes = words.hashes(words.starts, words.ends)
@@ -129,6 +132,6 @@ def without_poor(documents: DataFrame, model: QualityModel, threshold: float = 0
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(quality_of(batch["text"], model) >= threshold))
+            yield from in_pieces(batch.filter(pa.array(quality_of(batch["text"], model) >= threshold)))
 
     return documents.mapInArrow(kept, documents.schema)
