@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
-from array import array
 
 import tiktoken
 
@@ -12,10 +10,6 @@ from unicontact.llm.bpe_automaton import byte_symbols
 
 #: How the tokenizer cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space next to a space: the one case in which a space doesn't open a piece of its own.
-_LOOSE = re.compile(r" \s|\s ")
-#: Pieces of text whose ids a task keeps at hand.
-KEPT = 300_000
 
 
 class ByteEncoder:
@@ -33,25 +27,10 @@ class ByteEncoder:
         ranks = {bytes(byte_of[c] for c in label): i for label, i in vocabulary.items() if label not in special}
         self._encoding = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self._special = set(special)
-        self._kept: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return array("I", self._encoding.encode(text, allowed_special=self._special, disallowed_special=())).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers."""
-        if _LOOSE.search(text):
-            return self._encode(text)
-        first, *rest = text.split(" ")
-        kept = self._kept
-        found = list(map(kept.get, rest))
-        if None in found:
-            if len(kept) > KEPT:
-                kept.clear()
-            for k, known in enumerate(found):
-                if known is None:
-                    found[k] = kept.get(rest[k]) or kept.setdefault(rest[k], self._encode(" " + rest[k]))
-        return self._encode(first) + b"".join(found)
+        return self._encoding.encode_to_numpy(text, allowed_special=self._special, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
 
 _encoders: dict[str, ByteEncoder] = {}
