@@ -39,6 +39,17 @@ def without_accents(name: str | Column) -> Column:
     return F.pandas_udf(stripped, "string")(name)
 
 
+def name_key(name: str | Column) -> Column:
+    """A name without accents, letter case and outer spaces."""
+    return F.trim(F.lower(without_accents(name)))
+
+
+def email_key(email: str | Column) -> Column:
+    """An address without letter case and outer spaces; null if nothing is left."""
+    email = F.trim(F.lower(email))
+    return F.when(email != "", email)
+
+
 def phone_key(phone: str | Column) -> Column:
     """The last ten digits before an extension; null if there are fewer."""
     digits = F.regexp_replace(F.substring_index(phone, "x", 1), "[^0-9]", "")
@@ -52,10 +63,9 @@ def people(records: DataFrame) -> DataFrame:
     a phone number is a person of its own, repeated rows included.
     """
     ensure_checkpointing(records.sparkSession)
-    email = F.trim(F.lower("email_address"))
     keyed = records.select(
-        F.trim(F.lower(without_accents("name"))).alias("name"),
-        F.when(email != "", email).alias("email"),
+        name_key("name").alias("name"),
+        email_key("email_address").alias("email"),
         phone_key("phone_number").alias("phone"),
         *[(F.col("feed") == feed).cast("long").alias(f"{feed}_rows") for feed in FEEDS],
     ).checkpoint()
