@@ -44,7 +44,8 @@ def near_links(crm: DataFrame, acme: DataFrame) -> DataFrame:
     named = crm.where(F.col("crm_name") != NAMELESS).select("crm_name")
     emails = near_texts(crm.select("crm_email"), acme.select("acme_email"))
     names = near_texts(named, acme.where(F.col("acme_name") != NAMELESS).select("acme_name"))
-    sought = names.unionByName(named.distinct().withColumn("acme_name", F.lit(NAMELESS)))
+    # Stored, as Spark fails to compile a join's run-time filter on a constant name.
+    sought = names.unionByName(named.distinct().withColumn("acme_name", F.lit(NAMELESS))).checkpoint()
     addressed = crm.join(emails, "crm_email").checkpoint()
     by_name = addressed.join(sought, "crm_name").join(acme, ["acme_name", "acme_email", "company"])
     by_address = addressed.where(F.col("crm_name") == NAMELESS).join(acme, ["acme_email", "company"])
