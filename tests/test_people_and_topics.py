@@ -11,7 +11,7 @@ from conftest import data_dir
 from unicontact.plans import reference_sql as R
 from unicontact.plans.intent import company_intent_by_month, company_topics
 from unicontact.plans.lineage import contact_sources
-from unicontact.plans.match_weights import learn, match_weights, outcome_counts
+from unicontact.plans.match_weights import learn, match_weights, met_counts, outcome_counts
 from unicontact.plans.people import people
 from unicontact.plans.publication import publish_contact_changes
 
@@ -75,3 +75,10 @@ def test_every_contact_leads_to_its_landing_files(spark):
         (0, "acme"): 1, (0, "crm"): 1, (0, "rapid"): 1, (1, "rapid"): 1, (2, "rapid"): 1, (3, "crm"): 2,
         (4, "crm"): 1, (5, "acme"): 1, (6, "acme"): 1, (7, "crm"): 1, (7, "rapid"): 1,
     }
+
+
+def test_small_feed_files_do_not_make_their_listed_records_count_as_small(spark, scratch):
+    record = [("Ana", "a@x.example", "555", "Clerk", "Orbit")]  # made up
+    spark.createDataFrame(record, "name string, email_address string, phone_number string, title string, company_name string").write.parquet(f"{scratch}/feed")
+    feed = spark.read.parquet(f"{scratch}/feed")
+    assert "Broadcast" not in met_counts(feed, feed)._jdf.queryExecution().executedPlan().toString()

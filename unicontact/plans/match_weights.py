@@ -42,13 +42,21 @@ def _counted_subsets(records: DataFrame, count: str) -> DataFrame:
     return listed.groupBy("name", f"{count}_known", "agree").agg(F.count(F.lit(1)).alias(count))
 
 
+def met_counts(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Counts of both sides for equal names and equal agreeing details.
+
+    A record has up to 16 rows here, which Spark does not foresee from the size of the
+    feed's files, so it is told not to send either side whole to every machine.
+    """
+    return _counted_subsets(left, "left").join(_counted_subsets(right, "right").hint("merge"), ["name", "agree"])
+
+
 def outcome_counts(left: DataFrame, right: DataFrame) -> dict[tuple[int, int], int]:
     """Pairs of equal names by (known details, agreeing details), both as bits.
 
     At most 3 ** 4 combinations exist, so the result stays small whatever the data.
     """
-    met = _counted_subsets(left, "left").join(_counted_subsets(right, "right"), ["name", "agree"])
-    sums = met.groupBy(F.col("left_known").bitwiseAND(F.col("right_known")).alias("known"), F.col("agree.subset").alias("subset")).agg(
+    sums = met_counts(left, right).groupBy(F.col("left_known").bitwiseAND(F.col("right_known")).alias("known"), F.col("agree.subset").alias("subset")).agg(
         F.sum(F.col("left") * F.col("right")).alias("pairs")
     )
     at_least = {(r.known, r.subset): r.pairs for r in sums.collect()}
