@@ -52,3 +52,10 @@ def test_links_equal_those_of_all_pairs(spark):
 def test_empty_feeds_have_no_links(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_links(none, spark.createDataFrame(_made_up_records(3, 5), SCHEMA)).count() == 0
+
+
+def test_small_files_do_not_make_the_listings_count_as_small(spark, scratch):
+    spark.createDataFrame([("al",)], "a string").write.parquet(f"{scratch}/texts")
+    texts = spark.read.parquet(f"{scratch}/texts")
+    found = near_texts(texts, texts.withColumnRenamed("a", "b"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

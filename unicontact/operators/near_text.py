@@ -4,6 +4,7 @@ Two texts at most one inserted, removed or replaced character apart become equal
 each loses at most one character.  So every text is listed under itself and under each
 text that it becomes by losing one character, and only texts listed together are compared.
 As many texts share a listing as there are characters to put into one gap, whatever the data's size.
+The listings are far larger than the texts, which Spark does not foresee, so both sides are always shuffled.
 """
 
 from __future__ import annotations
@@ -31,5 +32,5 @@ def near_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     Characters are Unicode code points.  Null is near nothing.
     """
     (a,), (b,) = left.columns, right.columns
-    met = _listed(left, a).join(_listed(right, b), "listing")
+    met = _listed(left, a).join(_listed(right, b).hint("merge"), "listing")
     return met.where(F.levenshtein(a, b, 1) >= 0).select(a, b).distinct()

@@ -3,6 +3,9 @@
 Near names and near addresses are looked up once for each distinct text.  Records then meet
 others under exactly the name, address and company that they seek, so a shared mailbox or
 a large employer costs no comparisons beyond the matches it has.
+
+All joins are merges: Spark takes the listed records for as small as the feeds' files and would
+send them whole to every machine.
 """
 
 from __future__ import annotations
@@ -46,9 +49,9 @@ def near_links(crm: DataFrame, acme: DataFrame) -> DataFrame:
     names = near_texts(named, acme.where(F.col("acme_name") != NAMELESS).select("acme_name"))
     # Stored, as Spark fails to compile a join's run-time filter on a constant name.
     sought = names.unionByName(named.distinct().withColumn("acme_name", F.lit(NAMELESS))).checkpoint()
-    addressed = crm.join(emails, "crm_email").checkpoint()
-    by_name = addressed.join(sought, "crm_name").join(acme, ["acme_name", "acme_email", "company"])
-    by_address = addressed.where(F.col("crm_name") == NAMELESS).join(acme, ["acme_email", "company"])
+    addressed = crm.join(emails.hint("merge"), "crm_email").checkpoint()
+    by_name = addressed.join(sought.hint("merge"), "crm_name").join(acme.hint("merge"), ["acme_name", "acme_email", "company"])
+    by_address = addressed.where(F.col("crm_name") == NAMELESS).join(acme.hint("merge"), ["acme_email", "company"])
     keys = ["crm_name", "crm_email", "acme_name", "acme_email"]
     # Pairs that agree on both details are listed under each of them and under both.
     sign = F.when(F.size("company.values") == 1, 1).otherwise(-1)
