@@ -94,3 +94,24 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     found = {r["node"]: r["component"] for r in components_of_links(spark.createDataFrame([*chain, *hub, (7, 7), (None, 3)], "a long, b long")).collect()}
     assert found == {k: 0 for k in range(1, 301)} | {1001 + k: 1000 for k in range(50)}
     assert components_of_links(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+@pytest.mark.parametrize("joins", [True, False])
+def test_tasks_share_the_writing_of_one_csv_file(spark, scratch, monkeypatch, joins):
+    parts = []
+    copy = csv_sink._copy_into_place
+    monkeypatch.setattr(csv_sink, "_copy_into_place", lambda spark, whole, found: (parts.extend(found), copy(spark, whole, found)))
+    monkeypatch.setattr(csv_sink, "_can_join", lambda *_: joins)
+    aqe = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(aqe)
+    spark.conf.set(aqe, "false")
+    try:
+        for n in (1000, 0, 50):
+            csv_sink.write_csv(spark.range(n).select("id", F.concat(F.lit("é,\n"), "id").alias("text")), scratch + "/out", order_by="id")
+            (file,) = [f for f in os.listdir(scratch + "/out") if f.endswith(".csv")]
+            with open(os.path.join(scratch, "out", file), newline="", encoding="utf-8") as written:
+                assert list(csv.reader(written)) == [["id", "text"], *([str(k), f"é,\n{k}"] for k in range(n))]
+            assert os.listdir(scratch) == ["out"]
+    finally:
+        spark.conf.set(aqe, before)
+    assert len(parts) > 10 if joins else not parts
