@@ -12,7 +12,7 @@ from unicontact.functions.normalize import parse_date, parse_int
 from unicontact.operators.components import components_of_links
 from unicontact.plans.consolidate import donors_for
 from unicontact.schemas import CONTACT_COLUMNS, FEED_COLUMNS
-from unicontact.sources import csv_sink
+from unicontact.sources import csv_records, csv_sink
 from unicontact.sources.feeds import read_feed_csv
 from unicontact.streaming.sources import landing_stream
 
@@ -115,3 +115,15 @@ def test_tasks_share_the_writing_of_one_csv_file(spark, scratch, monkeypatch, jo
     finally:
         spark.conf.set(aqe, before)
     assert len(parts) > 10 if joins else not parts
+
+
+def test_tasks_share_the_reading_of_one_csv_file(spark, scratch, monkeypatch):
+    # Made-up values with line ends, quotes and separators.
+    odd = ["a\nb", "a\r\nb", '"\n"', 'say ""', " pad ", "a,b", "\\", "é\n\n", "plain"]
+    columns = ("contact_id", *csv_sink.CONTACT_COLUMNS)
+    rows = [(str(n), *(odd[(n + k * (n // 9 + 1)) % 9] for k in range(len(columns) - 1))) for n in range(200)]
+    csv_sink.write_csv(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)), scratch + "/out", order_by="contact_id")
+    monkeypatch.setattr(csv_records, "RANGE", 1001)
+    back = csv_sink.read_contacts_csv(spark, scratch + "/out")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    assert back.select(F.spark_partition_id()).distinct().count() > 10
