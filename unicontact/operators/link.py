@@ -13,7 +13,8 @@ other side.  Adaptive execution can split the left side of both when a shared
 mailbox is skewed, which it cannot do for a full outer join.  Each input is read
 by both joins, so pass materialised inputs (a table or a checkpoint, as the
 consolidation does) rather than a long lazy plan.  Rows with a null email match
-nothing; a second join key spreads them over all partitions.
+nothing and pass by the joins.  As both joins then take the same rows of the other
+side, Spark shuffles these once.
 
 :func:`matched_groups` counts matching pairs without building them.
 """
@@ -63,9 +64,9 @@ def prefixed(df: DataFrame, prefix: str, columns=SHARED) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) if c in columns else F.col(c) for c in df.columns])
 
 
-def match_condition(p: DataFrame, o: DataFrame, rule: MatchRule, pp: str = "__p_", op: str = "__o_") -> Column:
+def match_condition(p: DataFrame, o: DataFrame, rule: MatchRule, pp: str = "__p_", op: str = "") -> Column:
     """The rule over two frames whose shared columns carry the prefixes ``pp`` and ``op``."""
-    cond = reduce(lambda a, b: a & b, [p[f"__pk_{c}"] == o[f"__ok_{c}"] for c in (*rule.equal, "")])
+    cond = reduce(lambda a, b: a & b, [rule.key(p[pp + c]) == rule.key(o[op + c]) for c in rule.equal])
     wild = rule.sentinel_key()
     for c in rule.wildcard:
         pv, ov = rule.key(p[pp + c]), rule.key(o[op + c])
@@ -75,15 +76,6 @@ def match_condition(p: DataFrame, o: DataFrame, rule: MatchRule, pp: str = "__p_
     return cond
 
 
-def _with_equal_keys(df: DataFrame, prefix: str, tag: str, rule: MatchRule, shared) -> DataFrame:
-    """The equality keys as columns, and a nameless one that follows from them; where
-    one of them is null it follows from the row, so that such rows spread."""
-    keys = [rule.key(F.col(prefix + c)) for c in rule.equal]
-    known = reduce(lambda a, b: a & b, [k.isNotNull() for k in keys])
-    spread = F.when(known, F.xxhash64(*keys)).otherwise(F.xxhash64(*[F.col(prefix + c) for c in shared]))
-    return df.select("*", *[k.alias(f"__{tag}k_{c}") for k, c in zip(keys, rule.equal)], spread.alias(f"__{tag}k_"))
-
-
 def merged_value(p: Column, o: Column, skip_sentinels: bool, sentinel: str = SENTINEL) -> Column:
     """Source priority: the preferred value if not null, else the other.
 
@@ -96,23 +88,24 @@ def merged_value(p: Column, o: Column, skip_sentinels: bool, sentinel: str = SEN
 
 
 def _sides(preferred: DataFrame, other: DataFrame, rule: MatchRule, shared):
+    """Per side, the rows that have all equality keys and those that lack one and so match nothing.
+
+    Only the preferred side's shared columns are renamed: if the other side's were, Spark
+    would not see that both joins take the same rows of it, and would shuffle them twice.
+    """
     overlap = (set(preferred.columns) & set(other.columns)) - set(shared)
     if overlap:
         raise ValueError(f"columns {sorted(overlap)} appear on both sides of the link")
-    p = _with_equal_keys(prefixed(preferred, "__p_", shared), "__p_", "p", rule, shared)
-    o = _with_equal_keys(prefixed(other, "__o_", shared), "__o_", "o", rule, shared)
-    return p, o
-
-
-def _without_keys(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(("__pk_", "__ok_"))])
+    known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in rule.equal])
+    return [prefixed(preferred.where(k), "__p_", shared) for k in (known, ~known)], [other.where(k) for k in (known, ~known)]
 
 
 def unmatched_rows(preferred: DataFrame, other: DataFrame, rule: MatchRule = EXACT_RULE, shared=SHARED):
-    """The rows of each side that match nothing on the other: (preferred, other)."""
-    p, o = _sides(preferred, other, rule, shared)
+    """The rows of each side that match nothing on the other: (preferred, other), their
+    shared columns prefixed by ``__p_`` and ``__o_``."""
+    (p, keyless_p), (o, keyless_o) = _sides(preferred, other, rule, shared)
     matches = match_condition(p, o, rule)
-    return _without_keys(p.join(o, matches, "left_anti")), _without_keys(o.join(p, matches, "left_anti"))
+    return p.join(o, matches, "left_anti").unionByName(keyless_p), prefixed(o.join(p, matches, "left_anti").unionByName(keyless_o), "__o_", shared)
 
 
 def _counted_keys(df: DataFrame, rule: MatchRule, side: str, counts: dict[str, Column]) -> DataFrame:
@@ -183,13 +176,12 @@ def link(
     Shared columns are merged by source priority, ``preferred`` first; every
     other column comes from its own side and is null where that side is absent.
     """
-    p, o = _sides(preferred, other, rule, shared)
+    (p, keyless_p), (o, keyless_o) = _sides(preferred, other, rule, shared)
     matches = match_condition(p, o, rule)
-    rows = _without_keys(p.join(o, matches, "left_outer")).unionByName(
-        _without_keys(o.join(p, matches, "left_anti")), allowMissingColumns=True
-    )
-    own = [c for c in rows.columns if not (c.startswith("__p_") or c.startswith("__o_"))]
-    merged = [merged_value(F.col("__p_" + c), F.col("__o_" + c), skip_sentinels, rule.sentinel).alias(c) for c in shared]
+    parts = [p.join(o, matches, "left_outer"), o.join(p, matches, "left_anti"), keyless_p, keyless_o]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    own = [c for c in rows.columns if c not in shared and not c.startswith("__p_")]
+    merged = [merged_value(F.col("__p_" + c), F.col(c), skip_sentinels, rule.sentinel).alias(c) for c in shared]
     return rows.select(*merged, *own)
 
 
