@@ -79,3 +79,17 @@ def test_a_fold_reads_each_feed_twice(spark, feeds):
 def test_link_keeps_rows_without_an_email(spark):
     rows = spark.createDataFrame([person("Ann", None, "X", None)] * 3, COLUMNS)
     assert link(rows, rows).count() == 6
+
+
+@pytest.mark.parametrize("larger", ["preferred", "other"])
+def test_a_link_shuffles_its_larger_side_once(spark, larger):
+    rows = spark.createDataFrame([person("Ann", "a@x", "X", None), person("Bo", None, "X", None)], COLUMNS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        linked = link(rows.selectExpr("*", "1 mine").checkpoint(), rows.selectExpr("*", "2 yours").checkpoint(), larger=larger)
+        assert len(linked.collect()) == 3
+        plan = linked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("ReusedExchange") == 1

@@ -7,13 +7,15 @@ matching pair gives a row, and every row that matches nothing stays alone.
 
 Email equality is the join's equi-key, so the link is a sort-merge (or, for a
 small side at run time, broadcast) join, never a nested loop.  The full outer
-join is written as a left outer join, which gives the pairs and the unmatched
-rows of the preferred side, plus an anti join for the unmatched rows of the
+join is written as two left outer joins: one gives the pairs and the unmatched
+rows of one side, the other, with its pairs left out, the unmatched rows of the
 other side.  Adaptive execution can split the left side of both when a shared
 mailbox is skewed, which it cannot do for a full outer join.  Each input is read
 by both joins, so pass materialised inputs (a table or a checkpoint, as the
-consolidation does) rather than a long lazy plan.  Rows with a null email match
-nothing; a second join key spreads them over all partitions.
+consolidation does) rather than a long lazy plan.  Both joins take the same rows of
+the larger side, which are therefore shuffled once, and the second one only needs
+the compared columns of the smaller side.  Rows with a null email match nothing; a
+key of their own spreads them over all partitions.
 
 :func:`matched_groups` counts matching pairs without building them.
 """
@@ -65,7 +67,7 @@ def prefixed(df: DataFrame, prefix: str, columns=SHARED) -> DataFrame:
 
 def match_condition(p: DataFrame, o: DataFrame, rule: MatchRule, pp: str = "__p_", op: str = "__o_") -> Column:
     """The rule over two frames whose shared columns carry the prefixes ``pp`` and ``op``."""
-    cond = reduce(lambda a, b: a & b, [p[f"__pk_{c}"] == o[f"__ok_{c}"] for c in (*rule.equal, "")])
+    cond = reduce(lambda a, b: a & b, [p[f"__pk_{c}"] == o[f"__ok_{c}"] for c in rule.equal])
     wild = rule.sentinel_key()
     for c in rule.wildcard:
         pv, ov = rule.key(p[pp + c]), rule.key(o[op + c])
@@ -76,12 +78,11 @@ def match_condition(p: DataFrame, o: DataFrame, rule: MatchRule, pp: str = "__p_
 
 
 def _with_equal_keys(df: DataFrame, prefix: str, tag: str, rule: MatchRule, shared) -> DataFrame:
-    """The equality keys as columns, and a nameless one that follows from them; where
-    one of them is null it follows from the row, so that such rows spread."""
-    keys = [rule.key(F.col(prefix + c)) for c in rule.equal]
-    known = reduce(lambda a, b: a & b, [k.isNotNull() for k in keys])
-    spread = F.when(known, F.xxhash64(*keys)).otherwise(F.xxhash64(*[F.col(prefix + c) for c in shared]))
-    return df.select("*", *[k.alias(f"__{tag}k_{c}") for k, c in zip(keys, rule.equal)], spread.alias(f"__{tag}k_"))
+    """The equality keys as text columns.  A missing one becomes a text that follows from
+    the row and its side, so that such rows spread and match nothing.  As keys are never
+    null, Spark filters neither side before a join, and two joins can share a shuffle."""
+    alone = F.concat(F.lit(f"\0{tag}"), F.xxhash64(*[F.col(prefix + c) for c in shared]).cast("string"))
+    return df.select("*", *[F.coalesce(rule.key(F.col(prefix + c)).cast("string"), alone).alias(f"__{tag}k_{c}") for c in rule.equal])
 
 
 def merged_value(p: Column, o: Column, skip_sentinels: bool, sentinel: str = SENTINEL) -> Column:
@@ -175,6 +176,7 @@ def link(
     rule: MatchRule = EXACT_RULE,
     skip_sentinels: bool = False,
     shared=SHARED,
+    larger: str = "other",
 ) -> DataFrame:
     """Full outer link of two frames by ``rule``.
 
@@ -182,12 +184,14 @@ def link(
     other give m x n rows), plus one per row of either side that matches nothing.
     Shared columns are merged by source priority, ``preferred`` first; every
     other column comes from its own side and is null where that side is absent.
+    ``larger`` names the side ('preferred' or 'other') that is costlier to shuffle; the
+    rows do not depend on it.
     """
     p, o = _sides(preferred, other, rule, shared)
     matches = match_condition(p, o, rule)
-    rows = _without_keys(p.join(o, matches, "left_outer")).unionByName(
-        _without_keys(o.join(p, matches, "left_anti")), allowMissingColumns=True
-    )
+    small, large, key = (o, p, "__ok_") if larger == "preferred" else (p, o, "__pk_")
+    alone = large.join(small, matches, "left_outer").where(F.col(key + rule.equal[0]).isNull()).select(*large.columns)
+    rows = _without_keys(small.join(large, matches, "left_outer").unionByName(alone, allowMissingColumns=True))
     own = [c for c in rows.columns if not (c.startswith("__p_") or c.startswith("__o_"))]
     merged = [merged_value(F.col("__p_" + c), F.col("__o_" + c), skip_sentinels, rule.sentinel).alias(c) for c in shared]
     return rows.select(*merged, *own)

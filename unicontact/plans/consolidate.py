@@ -73,7 +73,7 @@ def link_side(df: DataFrame, feed: str, keep=()) -> DataFrame:
 
 def link_rapid_crm(deduped_rapid: DataFrame, crm: DataFrame, preset: Preset = COMPAT) -> DataFrame:
     """Full outer link of deduplicated rapid rows with crm rows, rapid values first."""
-    linked = link(link_side(deduped_rapid, "rapid"), link_side(crm, "crm"), rule_for(preset), preset.skip_sentinels)
+    linked = link(link_side(deduped_rapid, "rapid"), link_side(crm, "crm"), rule_for(preset), preset.skip_sentinels, larger="preferred")
     return linked.select(*RAPID_CRM_COLUMNS)
 
 
