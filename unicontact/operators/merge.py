@@ -48,7 +48,9 @@ def merge_records(
             sentinel_key = sentinel_key | (F.col(k) == F.lit(SENTINEL))
         passed = df.where(sentinel_key)
         df = df.where(~sentinel_key)
-    ranked = F.struct(recency_key(updated, recency).alias("__recency"), *order, *[c for c in columns if c not in order])
+    # The keys are equal within a group, so the ranked rows go without them.
+    rest = [c for c in (*order, *[c for c in columns if c not in order]) if c not in keys]
+    ranked = F.struct(recency_key(updated, recency).alias("__recency"), *rest)
     survivor = F.max(ranked).alias("__s")
     aggregates = [survivor]
     if earliest_created:
@@ -56,7 +58,7 @@ def merge_records(
     merged = df.groupBy(*keys).agg(*aggregates)
     out = merged.select(
         *[
-            F.col("__created").alias(c) if (earliest_created and c == created) else F.col(f"__s.{c}").alias(c)
+            F.col("__created").alias(c) if (earliest_created and c == created) else F.col(c) if c in keys else F.col(f"__s.{c}").alias(c)
             for c in columns
         ]
     )
