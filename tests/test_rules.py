@@ -260,3 +260,11 @@ def test_load_writes_staging_and_quarantine_in_one_pass(spark, scratch):
         expected = sorted(r["failed_columns"] for r in quarantine_rows(raw, feed).collect())
         assert sorted(r["failed_columns"] for r in quarantine.collect()) == expected
         assert quarantine.where(F.size("failed_columns") == 0).count() == 0
+
+
+def test_older_rows_of_a_group_are_dropped_before_the_shuffle(spark):
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("'Ann' name", "'192.0.2.1' ip_address", "date'2020-01-01' created_at", "date_add(date'2020-01-02', cast(id % 5000 as int)) updated_at", "id")
+    kept = keep_latest(rows)
+    assert kept.count() == 4
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan

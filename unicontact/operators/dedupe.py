@@ -1,27 +1,31 @@
 """Keep-latest deduplication of the rapid feed, per (name, ip_address).
 
-The group bounds are an aggregate, which Spark combines on the map side, so a
-hot key such as a shared proxy address shrinks to one row before the shuffle.
-Rows are then joined back to their bounds on the key *and* the latest date:
-that join spreads a hot group over many tasks by its dates, and adaptive
-execution splits what is left of the skew.
+Rows are ranked by their date within their group.  As only the first rank stays, Spark
+drops the older rows of a group in each partition before the shuffle, so a hot key such
+as a shared proxy address sends no more than its latest rows.  The group's earliest
+creation comes from all its rows; it is an aggregate, which Spark combines on the map
+side, and is shuffled by the same key, so that joining it takes no other shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unicontact.functions.normalize import collation_key
 from unicontact.schemas import SENTINEL
 
-_GROUP_CREATED = "__group_created"
+_GROUP_CREATED, _RANK = "__group_created", "__rank"
 
 
 def _keyed(df: DataFrame, keys, collated: bool):
+    """``df`` and the names of the columns by which its rows are grouped."""
+    if not collated:
+        return df, list(keys)
     names = [f"__k{i}" for i in range(len(keys))]
-    key_of = collation_key if collated else F.col
-    return df.select("*", *[key_of(k).alias(n) for k, n in zip(keys, names)]), names
+    return df.select("*", *[collation_key(k).alias(n) for k, n in zip(keys, names)]), names
 
 
 def date_bounds(df: DataFrame, keys=("name", "ip_address"), created="created_at", updated="updated_at") -> DataFrame:
@@ -47,22 +51,14 @@ def keep_latest(
     """
     columns = df.columns
     keyed, names = _keyed(df, keys, collated)
+    untouched = reduce(lambda a, b: a | b, [F.col(n).isNull() for n in names])
     if pass_through:
-        untouched = F.lit(False)
-        for k in names:
-            untouched = untouched | F.col(k).isNull()
         untouched = untouched | (F.col(keys[0]) == F.lit(SENTINEL))
-        passed = keyed.where(untouched).select(*columns)
-        keyed = keyed.where(~untouched)
-    bounds = keyed.groupBy(*names).agg(
-        F.min(created).alias(_GROUP_CREATED), F.max(updated).alias("__latest")
-    )
-    latest = (
-        keyed.join(bounds, [keyed[n] == bounds[n] for n in names] + [keyed[updated] == bounds["__latest"]], "inner")
-        .select(*[bounds[_GROUP_CREATED].alias(c) if c == created else keyed[c] for c in columns])
-    )
-    if not pass_through:
-        return latest
-    undated_groups = bounds.where(F.col("__latest").isNull()).select(*names)
-    undated = keyed.where(F.col(updated).isNull()).join(undated_groups, names, "left_semi").select(*columns)
-    return latest.unionByName(undated).unionByName(passed)
+    grouped = keyed.where(~untouched)
+    group_created = grouped.groupBy(*names).agg(F.min(created).alias(_GROUP_CREATED))
+    # Missing dates rank last, so a group without any date keeps all its rows.
+    dated = grouped if pass_through else grouped.where(F.col(updated).isNotNull())
+    latest = dated.withColumn(_RANK, F.rank().over(Window.partitionBy(*names).orderBy(F.col(updated).desc_nulls_last()))).where(F.col(_RANK) == 1)
+    earliest = F.when(F.col(updated).isNotNull(), F.col(_GROUP_CREATED)).otherwise(F.col(created)).alias(created)
+    kept = latest.join(group_created, names).select(*[earliest if c == created else F.col(c) for c in columns])
+    return kept.unionByName(keyed.where(untouched).select(*columns)) if pass_through else kept
