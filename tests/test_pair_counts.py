@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from unicontact.operators.link import link, link_fold
+from unicontact.operators.link import link, link_fold, matched_groups
 from unicontact.plans.audits import fanout_keys, match_breakdown, sentinel_overrides
 from unicontact.schemas import SHARED
 
@@ -93,3 +94,10 @@ def test_a_link_shuffles_its_larger_side_once(spark, larger):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("ReusedExchange") == 1
+
+
+def test_ways_of_matching_are_listed_behind_the_shuffle(spark):
+    rows = spark.createDataFrame([person("Ann", "a@x", "X", None)], COLUMNS)
+    groups = matched_groups(rows, rows, {"p": F.lit(1)}, {"o": F.lit(1)})
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
